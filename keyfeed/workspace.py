@@ -34,3 +34,16 @@ def new_job_dir(spark: SparkSession, job: str) -> str:
 
 def sub(path: str, *parts: str) -> str:
     return posixpath.join(path, *parts)
+
+
+def ship_package_by_value() -> None:
+    """Let Python tasks run keyfeed code without the package installed on the workers.
+
+    Functions sent to executors (pandas UDFs, data source readers) are then
+    pickled with their code instead of by module reference. Installing the
+    package on every worker (or ``--py-files``) works as well.
+    """
+    import keyfeed
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(keyfeed)
