@@ -411,3 +411,10 @@ def breakdown_report(spark, root):
             ("residual_json", profile.residual_json(t)),
         ]
     )
+
+
+def classification_from_text(spark, root):
+    """Hazard class learned from reason and description text, predicted where it is missing."""
+    from keyfeed.operators import classify
+
+    return classify.classify_missing(_table(spark, root))
