@@ -1,9 +1,10 @@
 """Data-quality profiling of a synced table.
 
-Per-column profiles are computed as ONE aggregation over the table with a set
-of conditional counts per column, then turned into one row per column with
-``stack``. The table is scanned once whatever the number of columns, and each
-partial aggregate carries a fixed number of counters.
+Per-column profiles scan the table once: each row is unpivoted into (column,
+value) cells inside the scan's stage and folded into a partial aggregate per
+column, so the shuffle carries one small row per column per task whatever
+the table size. Date validity and rule checks, which differ per column, are
+one aggregation with a few counters per column, turned into rows by ``stack``.
 """
 
 from __future__ import annotations
@@ -54,23 +55,28 @@ def list_tables(spark: SparkSession) -> DataFrame:
     return spark.sql("SHOW TABLES")
 
 
+def _cells(df: DataFrame, names: list[str]) -> DataFrame:
+    """(column_name, value) for every cell of ``names``; Spark plans this as an Expand that feeds
+    the partial aggregate in the same stage, so no row leaves its task unaggregated."""
+    return df.select(*[F.col(quote_name(c)) for c in names]).unpivot([], names, "column_name", "value")
+
+
 def null_blank_profile(df: DataFrame) -> DataFrame:
     """Per string column: NULL, empty, blank (Unicode whitespace only), 'N/A' and filled cells."""
     names = string_columns(df)
-    aggs = []
-    for i, name in enumerate(names):
-        c = F.col(quote_name(name))
-        null, empty, blank, na = c.isNull(), c == "", is_blank(c), c == "N/A"
-        aggs += [
-            F.count_if(null).alias(f"c{i}__nulls"),
-            F.count_if(empty).alias(f"c{i}__empty"),
-            F.count_if(blank).alias(f"c{i}__blank"),
-            F.count_if(na).alias(f"c{i}__na"),
-            F.count_if(c.isNotNull() & (c != "") & ~blank & (c != "N/A")).alias(f"c{i}__filled"),
-        ]
-    wide = df.agg(*aggs) if aggs else df.limit(0)
-    metrics = [(m, "bigint") for m in ("nulls", "empty", "blank", "na", "filled")]
-    return _rows_per_column(wide, names, metrics)
+    if not names:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, nulls bigint, empty bigint, blank bigint, na bigint, filled bigint"
+        )
+    v = F.col("value")
+    blank = is_blank(v)
+    return _cells(df, names).groupBy("column_name").agg(
+        F.count_if(v.isNull()).alias("nulls"),
+        F.count_if(v == "").alias("empty"),
+        F.count_if(blank).alias("blank"),
+        F.count_if(v == "N/A").alias("na"),
+        F.count_if(v.isNotNull() & (v != "") & ~blank & (v != "N/A")).alias("filled"),
+    )
 
 
 def nonblank_cells(df: DataFrame, key: str = "recall_number", n: int = 100) -> DataFrame:
@@ -94,17 +100,12 @@ def residual_json(df: DataFrame, n: int = 100) -> DataFrame:
     The preview is the smallest such value by code point, so it is repeatable.
     """
     names = string_columns(df)
-    aggs = []
-    for i, name in enumerate(names):
-        c = F.col(quote_name(name))
-        hit = c.startswith("[") | c.startswith("{")
-        aggs += [F.count_if(hit).alias(f"c{i}__cells"), F.min(F.when(hit, c)).alias(f"c{i}__first")]
-    if not aggs:
+    if not names:
         return df.sparkSession.createDataFrame([], "column_name string, cells bigint, preview string")
-    per_col = _rows_per_column(df.agg(*aggs), names, [("cells", "bigint"), ("first", "string")])
-    return per_col.where(F.col("cells") > 0).select(
-        "column_name", "cells", preview("first", n, always=True).alias("preview")
-    )
+    v = F.col("value")
+    hits = _cells(df, names).where(v.startswith("[") | v.startswith("{"))
+    per_col = hits.groupBy("column_name").agg(F.count(F.lit(1)).alias("cells"), F.min(v).alias("first"))
+    return per_col.select("column_name", "cells", preview("first", n, always=True).alias("preview"))
 
 
 def date_validity(df: DataFrame, columns=DATE_COLUMNS) -> DataFrame:
