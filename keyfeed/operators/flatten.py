@@ -175,26 +175,36 @@ def classify_elements(els: DataFrame, groups: dict[str, list[Leaf]], v: str = "e
     return els.withColumn("reason", reason).withColumn(KEY, F.when(key_t == "STRING", key_text))
 
 
-def split_records(pages: DataFrame) -> tuple[DataFrame, DataFrame, list[Leaf]]:
-    """Classify every element of good pages: (accepted elements, rejects, collision-discovery leaves).
-
-    Rejects hold one row per rejected element and one per page with status 200
-    whose body is not a JSON object with a ``results`` array (reason ``bad_body``).
-    """
-    els = elements(pages)
-    leaves = discover_leaves(keyed_objects(els))
-    groups = group_by_name(leaves)
-    classified = classify_elements(els, groups)
-    accepted = classified.where(F.col("reason").isNull()).drop("reason")
-    rejected = classified.where(F.col("reason").isNotNull()).select("page_id", "run_id", "position", KEY, "reason")
-    bad_pages = parse_pages(pages).where(~F.col("good")).select(
+def bad_pages(pages: DataFrame) -> DataFrame:
+    """One reject row (reason ``bad_body``) per page with status 200 that is not a JSON object with a ``results`` array."""
+    return parse_pages(pages).where(~F.col("good")).select(
         "page_id",
         "run_id",
         F.lit(None).cast("int").alias("position"),
         F.lit(None).cast("string").alias(KEY),
         F.lit("bad_body").alias("reason"),
     )
-    return accepted, rejected.unionByName(bad_pages), leaves
+
+
+def split_elements(els: DataFrame, bad: DataFrame | None = None) -> tuple[DataFrame, DataFrame, list[Leaf]]:
+    """Classify parsed elements: (accepted elements, rejects, collision-discovery leaves)."""
+    leaves = discover_leaves(keyed_objects(els))
+    groups = group_by_name(leaves)
+    classified = classify_elements(els, groups)
+    accepted = classified.where(F.col("reason").isNull()).drop("reason")
+    rejected = classified.where(F.col("reason").isNotNull()).select("page_id", "run_id", "position", KEY, "reason")
+    if bad is not None:
+        rejected = rejected.unionByName(bad)
+    return accepted, rejected, leaves
+
+
+def split_records(pages: DataFrame) -> tuple[DataFrame, DataFrame, list[Leaf]]:
+    """Classify every element of good pages: (accepted elements, rejects, collision-discovery leaves).
+
+    Rejects hold one row per rejected element and one per page with status 200
+    whose body is not a JSON object with a ``results`` array (reason ``bad_body``).
+    """
+    return split_elements(elements(pages), bad_pages(pages))
 
 
 def ordered_names(groups: dict[str, list[Leaf]], preferred: list[str] | None = None) -> list[str]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyfeed.operators.feed import ARRIVAL_ORDER, KEY, flatten_struct_column, latest_per_key, stamp
-from keyfeed.operators.merge import upsert
+from keyfeed.operators.merge import upsert_newest
 from keyfeed.sources.tables import RECALL_FEED, RECALL_TABLE, read_table
 from keyfeed.streaming.common import read_batches, run_until_caught_up, stream_table, write_batch
 from keyfeed.workspace import new_job_dir, ship_package_by_value, sub
@@ -71,9 +71,11 @@ def stream_feed_upsert(
     job_dir = job_dir or new_job_dir(spark, "stream_feed_upsert")
     run_latest_per_key(spark, root, job_dir, max_files_per_trigger)
     feed_columns = read_table(spark, root, RECALL_FEED).columns
-    versions = flatten_struct_column(current_versions(spark, job_dir, feed_columns))
-    versions = versions.drop("arrival_id", *ARRIVAL_ORDER)
-    return upsert(read_table(spark, root, RECALL_TABLE), stamp(versions, synced_at))
+    # Each batch wrote its keys' newest version so far; one window picks the newest per key
+    # across batches and against the base table.
+    changes = read_batches(spark, sub(job_dir, "changes")).select(*feed_columns)
+    candidates = stamp(flatten_struct_column(changes), synced_at).drop("arrival_id")
+    return upsert_newest(read_table(spark, root, RECALL_TABLE), candidates, ARRIVAL_ORDER)
 
 
 # ---- maintained class counts ------------------------------------------------------

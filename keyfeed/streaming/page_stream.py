@@ -26,8 +26,8 @@ from keyfeed.functions import iso_midnight
 from keyfeed.operators import flatten as flat_ops
 from keyfeed.operators import pages as page_ops
 from keyfeed.operators.feed import KEY, latest_per_key, stamp
-from keyfeed.operators.merge import upsert
-from keyfeed.operators.sync import PAGE_ORDER, accepted_dates
+from keyfeed.operators.merge import upsert_newest
+from keyfeed.operators.sync import PAGE_ORDER, accepted_report_days
 from keyfeed.sources.tables import RECALL_PAGES, RECALL_TABLE, SYNC_RUNS, read_table
 from keyfeed.streaming.common import batch_dir, read_batches, run_until_caught_up, stream_table, write_batch
 from keyfeed.workspace import new_job_dir, sub
@@ -64,7 +64,7 @@ def _apply_batch(
             )
             write_batch(progress, sub(job_dir, "progress"), batch_id)
         if "cursor" in outputs:
-            newest_day = accepted_dates(pages).join(runs, "run_id").groupBy("connection_id").agg(
+            newest_day = accepted_report_days(accepted).join(runs, "run_id").groupBy("connection_id").agg(
                 F.max("report_day").alias("cursor"), F.count(F.lit(1)).alias("__n")
             )
             before = read_batches(spark, sub(job_dir, "cursor"), CURSOR_SCHEMA).where(F.col("batch") < batch_id)
@@ -110,8 +110,7 @@ def synced_table(spark: SparkSession, root: str, job_dir: str, synced_at: str |
         changes = read_batches(spark, sub(job_dir, "changes"))
     except Exception:
         return base
-    newest = latest_per_key(changes.drop("batch"), KEY, PAGE_ORDER).drop(*PAGE_ORDER)
-    return upsert(base, stamp(newest, synced_at))
+    return upsert_newest(base, stamp(changes.drop("batch"), synced_at), PAGE_ORDER)
 
 
 def sync_stream_checkpointed(
