@@ -1,9 +1,13 @@
-"""JSON text for arrays, and string views of VARIANT leaves.
+r"""JSON text for arrays, and string views of VARIANT leaves.
 
 The synced table stores every array as JSON array text with ``", "`` between
-elements, and an empty or missing array as NULL. Each element is encoded on
-its own (``to_json`` of a one-element array, brackets stripped), so commas and
-quotes inside values can never be confused with separators.
+elements, and an empty or missing array as NULL. Strings are written as
+ASCII-only JSON: quote and backslash escaped, ``\n \r \t \b \f`` short
+escapes, and every other character outside printable ASCII as ``\uXXXX``
+(lower-case hex, UTF-16 surrogate pairs above U+FFFF), so the text is
+byte-for-byte what the table already holds and exact comparisons with stored
+rows work. Each element is encoded on its own, so commas and quotes inside
+values are never confused with separators. All of it is built-in expressions.
 """
 
 from __future__ import annotations
@@ -16,6 +20,32 @@ from keyfeed.functions.util import as_col
 SEPARATOR = ", "
 
 
+_PRINTABLE = r"^[\x20-\x7E]*\z"
+_SHORT_ESCAPES = {'"': '\\"', "\\": "\\\\", "\n": "\\n", "\r": "\\r", "\t": "\\t", "\b": "\\b", "\f": "\\f"}
+
+
+def _escape_char(ch: Column) -> Column:
+    out = None
+    for raw, escaped in _SHORT_ESCAPES.items():
+        out = F.when(ch == raw, F.lit(escaped)) if out is None else out.when(ch == raw, F.lit(escaped))
+    utf16 = F.lower(F.hex(F.encode(ch, "UTF-16BE")))
+    return out.when(ch.rlike(r"^[\x20-\x7E]\z"), ch).otherwise(F.regexp_replace(utf16, "(.{4})", r"\\u$1"))
+
+
+def json_string(c) -> Column:
+    """A string as an ASCII-only JSON string literal (see the module notes); NULL stays NULL.
+
+    Printable ASCII (the common case) takes the fast path through ``to_json``;
+    other strings are split into code points and escaped one by one.
+    """
+    c = as_col(c)
+    one = F.to_json(F.array(c))
+    fast = F.substring(one, F.lit(2), F.length(one) - 2)
+    chars = F.regexp_extract_all(c, F.lit("(?s)."), 0)
+    slow = F.concat(F.lit('"'), F.array_join(F.transform(chars, _escape_char), ""), F.lit('"'))
+    return F.when(c.isNull(), F.lit(None).cast("string")).when(c.rlike(_PRINTABLE), fast).otherwise(slow)
+
+
 def _bracket(elements: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(elements, SEPARATOR), F.lit("]"))
 
@@ -23,22 +53,23 @@ def _bracket(elements: Column) -> Column:
 def json_array_text(c) -> Column:
     """``ARRAY<STRING>`` -> ``["a", "b"]``; empty or NULL array -> NULL; NULL element -> ``null``."""
     c = as_col(c)
-
-    def element(e: Column) -> Column:
-        one = F.to_json(F.array(e))
-        return F.substring(one, F.lit(2), F.length(one) - 2)
-
-    return F.when(F.size(c) > 0, _bracket(F.transform(c, element)))
+    rendered = F.transform(c, lambda e: F.coalesce(json_string(e), F.lit("null")))
+    return F.when(F.size(c) > 0, _bracket(rendered))
 
 
 def variant_array_text(v) -> Column:
     """A VARIANT holding an array -> JSON array text as above; anything else -> NULL.
 
-    Elements of any JSON type are written with ``to_json``, so objects inside
-    arrays stay nested and the text parses back to the same array.
+    String elements are written as above; other elements with ``to_json``, so
+    objects inside arrays stay nested and the text parses back to the same array.
     """
     arr = F.try_variant_get(as_col(v), "$", "array<variant>")
-    rendered = F.transform(arr, lambda e: F.coalesce(F.to_json(e), F.lit("null")))
+
+    def element(e: Column) -> Column:
+        text = F.when(variant_type(e) == "STRING", json_string(F.try_variant_get(e, "$", "string")))
+        return F.coalesce(text, F.to_json(e), F.lit("null"))
+
+    rendered = F.transform(arr, element)
     return F.when(F.size(arr) > 0, _bracket(rendered))
 
 

@@ -36,6 +36,9 @@ def _violates(rule: str, value: Column, allowed, pattern, date_format) -> Column
     if rule == "int64":
         return ~(value.rlike(_INT64) & (F.length(value) > 0) & value.try_cast("bigint").isNotNull())
     if rule == "pattern":
+        if pattern is None:
+            # Nothing can match a missing pattern, as nothing is one of an empty list.
+            return F.lit(True)
         return ~value.rlike(_full_match(pattern))
     raise ValueError(f"unknown rule kind: {rule!r}")
 

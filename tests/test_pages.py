@@ -102,6 +102,18 @@ def test_ascii_array_text_is_byte_exact(spark):
     assert got == ['["Value, \\"Family\\" Pack", "x"]', None, None, '["a", null]']
 
 
+def test_array_text_is_byte_exact_for_any_text(spark):
+    import json as _json
+
+    from keyfeed.functions import json_array_text
+
+    # Made-up values covering non-ASCII, astral characters, controls and escapes.
+    values = [["Crème Fraîche", "😀 ok", "tab\tnew\nline", "bell\x07", "del\x7f", 'q"\\', "日本"], ["plain"], ["", None]]
+    df = spark.createDataFrame([(v,) for v in values], "a array<string>")
+    got = [r[0] for r in df.select(json_array_text("a")).collect()]
+    assert got == ["[" + ", ".join(_json.dumps(x) for x in v) + "]" for v in values]
+
+
 def test_collisions_list_both_paths(pages):
     rows = flat_ops.name_collisions(pages).collect()
     assert [(r["page_id"], r["position"], r["column_name"], r["paths"]) for r in rows] == [(1, 8, "a_b", ["a.b", "a_b"])]
