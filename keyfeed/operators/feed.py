@@ -116,22 +116,21 @@ def duplicate_keys(feed: DataFrame, key: str = KEY) -> DataFrame:
 def status_history(feed: DataFrame, key: str = KEY) -> DataFrame:
     """Per key: distinct arrivals, statuses in arrival order with repeats collapsed, and the final status.
 
-    One window pass over the key finds, for each arrival, the last non-NULL
-    status before it; only arrivals that change it are kept for the list, so
-    the list grows with status changes, not with arrivals.
+    Repeats are dropped with ``changes_only``, which cuts a hot key's arrivals
+    into ordered slices across tasks, so no task sorts all arrivals of one
+    key; only the status changes are gathered per key.
     """
+    from keyfeed.operators.ordered import changes_only
+
     arrivals = dedupe_arrivals(feed).where(F.col(key).isNotNull())
-    w = Window.partitionBy(key).orderBy(*arrival_order()).rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.last("status", ignorenulls=True).over(w)
-    marked = arrivals.withColumn("__prev", prev)
-    change = F.col("status").isNotNull() & (F.col("__prev").isNull() | (F.col("__prev") != F.col("status")))
-    entry = F.when(change, F.struct(*[F.col(c) for c in ARRIVAL_ORDER], F.col("status")))
-    grouped = marked.groupBy(key).agg(
-        F.count(F.lit(1)).alias("arrivals"),
-        F.array_sort(F.collect_list(entry)).alias("__changes"),
+    counts = arrivals.groupBy(key).agg(F.count(F.lit(1)).alias("arrivals"))
+    with_status = arrivals.where(F.col("status").isNotNull()).select(key, *ARRIVAL_ORDER, "status")
+    changes = changes_only(with_status, key, list(ARRIVAL_ORDER), "status")
+    lists = changes.groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in ARRIVAL_ORDER], F.col("status")))).alias("__changes")
     )
-    statuses = F.transform("__changes", lambda e: e["status"])
-    return grouped.select(
+    statuses = F.coalesce(F.transform("__changes", lambda e: e["status"]), F.array().cast("array<string>"))
+    return counts.join(lists, key, "left").select(
         key,
         "arrivals",
         statuses.alias("statuses"),

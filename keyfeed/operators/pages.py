@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyfeed.operators.ordered import previous_value
+
 PAGE_COLUMNS = ("page_id", "run_id", "skip", "page_limit", "attempt", "fetched_at")
 RETRYABLE = (429,)
 
@@ -80,10 +82,11 @@ def latest_good_attempts(pages: DataFrame) -> DataFrame:
 def sequence_gaps(pages: DataFrame) -> DataFrame:
     """Per run with a good page: announced total, page size, good pages, records and missing offsets.
 
-    Missing offsets come from the gaps between consecutive good offsets (one
-    window pass per run), and only the missing ones are generated, so the
-    work grows with the pages that exist and the pages that are missing, never
-    with an enumeration of every expected offset in one row.
+    Missing offsets come from the gaps between consecutive good offsets (found
+    with ``previous_value``, which splits a run with many pages across tasks),
+    and only the missing ones are generated, so the work grows with the pages
+    that exist and the pages that are missing, never with an enumeration of
+    every expected offset in one row.
     """
     good = latest_good_attempts(pages).select(
         "run_id",
@@ -92,23 +95,21 @@ def sequence_gaps(pages: DataFrame) -> DataFrame:
         F.try_variant_get("__body", "$.meta.results.total", "bigint").alias("__total"),
         F.size("__results").alias("__n"),
     )
-    first_w = Window.partitionBy("run_id").orderBy("skip")
+    first = F.min_by(F.struct("__total", "page_limit"), "skip")
     per_run = (
-        good.withColumn("__rn", F.row_number().over(first_w))
-        .groupBy("run_id")
+        good.groupBy("run_id")
         .agg(
-            F.max(F.when(F.col("__rn") == 1, F.col("__total"))).alias("total"),
-            F.max(F.when(F.col("__rn") == 1, F.col("page_limit"))).alias("page_limit"),
+            first.alias("__first"),
             F.count(F.lit(1)).alias("pages_good"),
             F.sum("__n").cast("bigint").alias("records"),
         )
+        .select("run_id", F.col("__first.__total").alias("total"), F.col("__first.page_limit").alias("page_limit"), "pages_good", "records")
     )
     # Good offsets that lie on the expected grid 0, L, 2L, ... below total.
     on_grid = good.select("run_id", "skip").join(per_run.select("run_id", "total", "page_limit"), "run_id").where(
         (F.col("page_limit") > 0) & (F.col("skip") >= 0) & (F.col("skip") < F.col("total")) & (F.col("skip") % F.col("page_limit") == 0)
     )
-    gap_w = Window.partitionBy("run_id").orderBy("skip")
-    inner = on_grid.withColumn("__prev", F.lag("skip").over(gap_w)).select(
+    inner = previous_value(on_grid, "run_id", ["skip"], "skip", "__prev").select(
         "run_id",
         F.coalesce(F.col("__prev") + F.col("page_limit"), F.lit(0).cast("bigint")).alias("__from"),
         (F.col("skip") - F.col("page_limit")).alias("__to"),

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfeed.operators import flatten as flat_ops
 from keyfeed.operators import pages as page_ops
+from keyfeed.operators.ordered import running_sum
 from keyfeed.operators.settings import validate_settings
 from keyfeed.operators.sync import latest_report_date_by_run
 from keyfeed.sources.tables import RECALL_PAGES, RECALL_TABLE, SYNC_RUNS, read_table
@@ -81,8 +82,7 @@ def progress_from_pages(pages: DataFrame) -> DataFrame:
     rows = counted.join(per_page, "page_id", "left").select(
         "run_id", "skip", F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records")
     )
-    w = Window.partitionBy("run_id").orderBy("skip").rowsBetween(Window.unboundedPreceding, 0)
-    return rows.withColumn("running_total", F.sum("records").over(w).cast("bigint"))
+    return running_sum(rows, "run_id", ["skip"], "records", "running_total")
 
 
 def latest_report_date(spark, root):

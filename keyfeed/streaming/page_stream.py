@@ -27,6 +27,7 @@ from keyfeed.operators import flatten as flat_ops
 from keyfeed.operators import pages as page_ops
 from keyfeed.operators.feed import KEY, latest_per_key, stamp
 from keyfeed.operators.merge import upsert_newest
+from keyfeed.operators.ordered import running_sum
 from keyfeed.operators.sync import PAGE_ORDER, accepted_report_days
 from keyfeed.sources.tables import RECALL_PAGES, RECALL_TABLE, SYNC_RUNS, read_table
 from keyfeed.streaming.common import batch_dir, read_batches, run_until_caught_up, stream_table, write_batch
@@ -136,10 +137,7 @@ def stream_sync_progress(spark, root, job_dir: str | None = None, max_files_per_
     rows = read_batches(spark, sub(job_dir, "progress"), PROGRESS_SCHEMA)
     w = Window.partitionBy("run_id", "skip").orderBy(F.desc("attempt"), F.desc("page_id"))
     counted = rows.withColumn("__rn", F.row_number().over(w)).where("__rn = 1")
-    run_w = Window.partitionBy("run_id").orderBy("skip").rowsBetween(Window.unboundedPreceding, 0)
-    return counted.select("run_id", "skip", "records").withColumn(
-        "running_total", F.sum("records").over(run_w).cast("bigint")
-    )
+    return running_sum(counted.select("run_id", "skip", "records"), "run_id", ["skip"], "records", "running_total")
 
 
 def stream_cursor_advance(spark, root, job_dir: str | None = None, max_files_per_trigger: int | None = None):
