@@ -94,16 +94,36 @@ def _plain(v):
     return v.item() if hasattr(v, "item") else v
 
 
+def _later(a: tuple, b: tuple) -> bool:
+    """Arrival order comparison; table rows (is_feed false, no order) come before every arrival."""
+    if a[0] != b[0]:
+        return bool(a[0]) and not b[0]
+    if not a[0]:
+        return False
+    return a[1:] > b[1:]
+
+
 def _class_deltas(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per key: if a newer version arrived, -1 for the class it had and +1 for its new class."""
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    newest = rows.sort_values(_ORDER, kind="mergesort").iloc[-1]
-    new_order = tuple(_plain(newest[c]) for c in _ORDER)
+    """Per key: if a newer version arrived, -1 for the class it had and +1 for its new class.
+
+    The key's rows arrive as Arrow-sized chunks; only the newest row so far is
+    kept, so memory does not grow with the number of rows of a hot key.
+    """
+    newest, new_order = None, None
+    for chunk in pdfs:
+        if chunk.empty:
+            continue
+        top = chunk.sort_values(_ORDER, kind="mergesort").iloc[-1]
+        order = tuple(_plain(top[c]) for c in _ORDER)
+        if new_order is None or _later(order, new_order):
+            newest, new_order = top, order
+    if newest is None:
+        return
     out = []
     if state.exists:
         old = state.get
         old_order = tuple(old[:5])
-        if new_order <= old_order:
+        if not _later(new_order, old_order):
             return
         if old[5] is not None:
             out.append((old[5], -1))
