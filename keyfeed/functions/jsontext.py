@@ -79,7 +79,9 @@ def variant_type(v) -> Column:
 
 
 def is_variant_object(v) -> Column:
-    return F.coalesce(variant_type(v).startswith("OBJECT"), F.lit(False))
+    """True for a JSON object (empty included). Casting to an empty struct checks only the
+    value's type tag; ``schema_of_variant`` would describe the whole object first."""
+    return F.try_variant_get(as_col(v), "$", "struct<>").isNotNull()
 
 
 def is_variant_array(v) -> Column:

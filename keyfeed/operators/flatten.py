@@ -203,8 +203,11 @@ def split_records(pages: DataFrame) -> tuple[DataFrame, DataFrame, list[Leaf]]:
 
     Rejects hold one row per rejected element and one per page with status 200
     whose body is not a JSON object with a ``results`` array (reason ``bad_body``).
+    The parsed elements are checkpointed to the session's checkpoint folder, so
+    page bodies are parsed once although discovery, classification and
+    flattening each read the elements.
     """
-    return split_elements(elements(pages), bad_pages(pages))
+    return split_elements(elements(pages).checkpoint(), bad_pages(pages))
 
 
 def ordered_names(groups: dict[str, list[Leaf]], preferred: list[str] | None = None) -> list[str]:
