@@ -50,11 +50,31 @@ def _bracket(elements: Column) -> Column:
     return F.concat(F.lit("["), F.array_join(elements, SEPARATOR), F.lit("]"))
 
 
+# Separator and NULL stand-ins for the fast path; neither can occur in printable ASCII.
+_SEP_MARK = "\x00"
+_NULL_MARK = "\x01"
+
+
+def _printable_array_text(c: Column) -> Column:
+    """Array text for arrays whose strings are all printable ASCII, without a per-element lambda.
+
+    The elements are joined with a NUL separator and NULLs as a 0x01 mark,
+    escaped once (backslash, then quote), and the marks are turned into
+    ``", "`` separators and ``null``: plain string functions that stay inside
+    whole-stage code generation.
+    """
+    joined = F.array_join(c, "\u0000", "\u0001")
+    escaped = F.regexp_replace(F.regexp_replace(joined, r"\\", r"\\\\"), '"', r'\\"')
+    quoted = F.concat(F.lit('"'), F.regexp_replace(escaped, _SEP_MARK, '", "'), F.lit('"'))
+    return F.concat(F.lit("["), F.regexp_replace(quoted, '"' + _NULL_MARK + '"', "null"), F.lit("]"))
+
+
 def json_array_text(c) -> Column:
     """``ARRAY<STRING>`` -> ``["a", "b"]``; empty or NULL array -> NULL; NULL element -> ``null``."""
     c = as_col(c)
-    rendered = F.transform(c, lambda e: F.coalesce(json_string(e), F.lit("null")))
-    return F.when(F.size(c) > 0, _bracket(rendered))
+    printable = F.array_join(c, "").rlike(_PRINTABLE)
+    general = _bracket(F.transform(c, lambda e: F.coalesce(json_string(e), F.lit("null"))))
+    return F.when(F.size(c) > 0, F.when(printable, _printable_array_text(c)).otherwise(general))
 
 
 def variant_array_text(v) -> Column:
@@ -63,14 +83,16 @@ def variant_array_text(v) -> Column:
     String elements are written as above; other elements with ``to_json``, so
     objects inside arrays stay nested and the text parses back to the same array.
     """
-    arr = F.try_variant_get(as_col(v), "$", "array<variant>")
+    v = as_col(v)
+    arr = F.try_variant_get(v, "$", "array<variant>")
 
     def element(e: Column) -> Column:
         text = F.when(variant_type(e) == "STRING", json_string(F.try_variant_get(e, "$", "string")))
         return F.coalesce(text, F.to_json(e), F.lit("null"))
 
-    rendered = F.transform(arr, element)
-    return F.when(F.size(arr) > 0, _bracket(rendered))
+    strings_only = variant_type(v).isin("ARRAY<STRING>", "ARRAY<VOID>")
+    general = F.when(F.size(arr) > 0, _bracket(F.transform(arr, element)))
+    return F.when(strings_only, json_array_text(F.try_variant_get(v, "$", "array<string>"))).otherwise(general)
 
 
 def variant_type(v) -> Column:
