@@ -25,7 +25,9 @@ def _as_date(text: str) -> _dt.date:
 def range_search(df: DataFrame, lo: str, hi: str, col: str = "report_date", key: str = "recall_number") -> DataFrame:
     """Rows whose ``col`` is a valid compact date with ``lo <= date <= hi`` (both inclusive)."""
     d = compact_date(col)
-    return df.where(d.between(F.lit(_as_date(lo)), F.lit(_as_date(hi)))).select(key, col)
+    # Valid eight-digit dates order as text, so the text range is implied and can be pushed down.
+    text_range = F.col(col).between(F.lit(lo), F.lit(hi))
+    return df.where(text_range & d.between(F.lit(_as_date(lo)), F.lit(_as_date(hi)))).select(key, col)
 
 
 def phrase_search(df: DataFrame, col: str, phrase: str, key: str = "recall_number") -> DataFrame:
