@@ -1,12 +1,12 @@
 """Shared pieces of the streaming jobs.
 
 Every job reads a Parquet table as a file stream and writes, per micro-batch,
-into ``<out>/batch=<id>`` with overwrite. Structured Streaming commits a
-batch's offsets only after ``foreachBatch`` returns, so a batch that fails is
-replayed under the same id and overwrites its own partial output: each item
-lands once. Readers combine all batch folders (merge on read), which also
-lets a later batch add columns: Parquet schema merging widens older batches
-with NULLs.
+into ``<out>/batch=<id>/batch_try=<new id>``; nothing is overwritten or deleted.
+Structured Streaming commits a batch's offsets only after ``foreachBatch``
+returns, so a batch that fails is replayed under the same batch id; readers
+keep only the newest attempt of each batch, so each item counts once. Readers
+combine all batch folders (merge on read), which also lets a later batch add
+columns: Parquet schema merging widens older batches with NULLs.
 """
 
 from __future__ import annotations
@@ -14,10 +14,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyfeed.sources.tables import read_table, table_path
-from keyfeed.workspace import sub
+from keyfeed.workspace import new_version, sub
+
+
+TRY = "batch_try"
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,17 +43,21 @@ def batch_dir(out: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_dir(out, batch_id))
+    df.write.parquet(new_version(batch_dir(out, batch_id), TRY))
 
 
 def read_batches(spark: SparkSession, out: str, schema: str | None = None) -> DataFrame:
-    """All batch folders under ``out`` as one frame; empty (with ``schema``) when none was written."""
+    """The newest attempt of every batch under ``out`` as one frame (with a ``batch`` column);
+    empty (with ``schema``) when none was written."""
     try:
-        return spark.read.option("mergeSchema", "true").parquet(out)
+        every = spark.read.option("mergeSchema", "true").parquet(out)
     except Exception as err:  # no batch written yet
         if schema is None or "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
         return spark.createDataFrame([], schema)
+    # One row per batch: small, so the semi join below is a broadcast in practice.
+    newest = every.groupBy("batch").agg(F.max(TRY).alias(TRY))
+    return every.join(newest, ["batch", TRY], "left_semi").drop(TRY)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

@@ -36,6 +36,35 @@ def sub(path: str, *parts: str) -> str:
     return posixpath.join(path, *parts)
 
 
+def version_id() -> str:
+    """A new, time-ordered folder value; a letter first keeps it a string in partition discovery."""
+    import time
+
+    return f"v{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+
+
+def new_version(base: str, name: str = "v") -> str:
+    """A fresh ``<base>/<name>=<id>`` folder. Writers never overwrite: every attempt gets its own."""
+    return posixpath.join(base, f"{name}={version_id()}")
+
+
+def latest_version(spark: SparkSession, base: str, name: str = "v", fmt: str = "parquet") -> str | None:
+    """The newest ``<name>=<id>`` folder under ``base`` holding data files, or None.
+
+    Uses the file listing of a read (no data is scanned).
+    """
+    import re
+
+    try:
+        files = spark.read.format(fmt).load(base).inputFiles()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+    found = {m.group(1) for f in files for m in [re.search(rf"/{name}=([^/]+)/", f)] if m}
+    return posixpath.join(base, f"{name}={max(found)}") if found else None
+
+
 def ship_package_by_value() -> None:
     """Let Python tasks run keyfeed code without the package installed on the workers.
 
