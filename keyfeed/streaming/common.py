@@ -66,3 +66,45 @@ def run_until_caught_up(query: StreamingQuery) -> None:
     err = query.exception()
     if err is not None:
         raise err
+
+
+def _compacted(out: str) -> str:
+    return out.rstrip("/") + "_compacted"
+
+
+def read_changes(spark: SparkSession, out: str, schema: str | None = None) -> DataFrame:
+    """Current change rows: the newest compacted snapshot plus every batch written after it.
+
+    Columns a later batch added are NULL in older rows.
+    """
+    from keyfeed.workspace import latest_version
+
+    snap_dir = latest_version(spark, _compacted(out), "upto")
+    batches = read_batches(spark, out, schema)
+    if snap_dir is None:
+        return batches.drop("batch")
+    upto = int(snap_dir.rsplit("=", 1)[1][1:])
+    snapshot = spark.read.parquet(latest_version(spark, snap_dir))
+    later = batches.where(F.col("batch") > upto).drop("batch")
+    return snapshot.unionByName(later, allowMissingColumns=True)
+
+
+def compact(spark: SparkSession, out: str, key: str, order: list[str], upto: int) -> None:
+    """Write the newest row per key over the snapshot and batches up to ``upto`` as a new snapshot.
+
+    Only committed batches (ids below the running one) are compacted; snapshots
+    are new folders, so a repeated compaction adds a version and removes nothing.
+    """
+    from keyfeed.operators.feed import latest_per_key
+    from keyfeed.workspace import latest_version
+
+    snap_dir = latest_version(spark, _compacted(out), "upto")
+    done = int(snap_dir.rsplit("=", 1)[1][1:]) if snap_dir else -1
+    if upto <= done:
+        return
+    batches = read_batches(spark, out).where((F.col("batch") > done) & (F.col("batch") <= upto)).drop("batch")
+    rows = batches
+    if snap_dir is not None:
+        rows = spark.read.parquet(latest_version(spark, snap_dir)).unionByName(batches, allowMissingColumns=True)
+    newest = latest_per_key(rows, key, tuple(order))
+    newest.write.parquet(new_version(sub(_compacted(out), f"upto=b{upto:012d}")))

@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from keyfeed.operators.feed import ARRIVAL_ORDER, KEY, flatten_struct_column, latest_per_key, stamp
 from keyfeed.operators.merge import upsert_newest
 from keyfeed.sources.tables import RECALL_FEED, RECALL_TABLE, read_table
-from keyfeed.streaming.common import read_batches, run_until_caught_up, stream_table, write_batch
+from keyfeed.streaming.common import compact, read_batches, read_changes, run_until_caught_up, stream_table, write_batch
 from keyfeed.workspace import new_job_dir, ship_package_by_value, sub
 
 
@@ -31,12 +31,24 @@ def _latest_stream(feed: DataFrame) -> DataFrame:
     return feed.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.max(ordered).alias("latest"))
 
 
-def run_latest_per_key(spark: SparkSession, root: str, job_dir: str, max_files_per_trigger: int | None = None) -> None:
-    """Run (or resume) the keyed-state stream until it has read every available file."""
+def run_latest_per_key(
+    spark: SparkSession,
+    root: str,
+    job_dir: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = 10,
+) -> None:
+    """Run (or resume) the keyed-state stream until it has read every available file.
+
+    Every ``compact_every`` batches the committed change batches are folded
+    into a snapshot, so readers never scan more than that many batch folders.
+    """
     changes = sub(job_dir, "changes")
     stream = _latest_stream(stream_table(spark, root, RECALL_FEED, max_files_per_trigger))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and batch_id % compact_every == 0:
+            compact(spark, changes, KEY, list(ARRIVAL_ORDER), batch_id - 1)
         write_batch(batch.select(KEY, "latest.*"), changes, batch_id)
 
     q = (
@@ -51,29 +63,36 @@ def run_latest_per_key(spark: SparkSession, root: str, job_dir: str, max_files_p
 
 def current_versions(spark: SparkSession, job_dir: str, feed_columns: list[str]) -> DataFrame:
     """The newest emitted version of each key over all batches, in feed column order."""
-    changes = read_batches(spark, sub(job_dir, "changes"))
-    latest = latest_per_key(changes.drop("batch"), KEY, ARRIVAL_ORDER)
+    changes = read_changes(spark, sub(job_dir, "changes"))
+    latest = latest_per_key(changes, KEY, ARRIVAL_ORDER)
     return latest.select(*feed_columns)
 
 
-def stream_latest_per_key(spark, root, job_dir: str | None = None, max_files_per_trigger: int | None = None):
+def stream_latest_per_key(
+    spark, root, job_dir: str | None = None, max_files_per_trigger: int | None = None, compact_every: int = 10
+):
     """Latest arrival of each recall number, maintained by a checkpointed stream."""
     job_dir = job_dir or new_job_dir(spark, "stream_latest_per_key")
-    run_latest_per_key(spark, root, job_dir, max_files_per_trigger)
+    run_latest_per_key(spark, root, job_dir, max_files_per_trigger, compact_every)
     feed_columns = read_table(spark, root, RECALL_FEED).columns
     return flatten_struct_column(current_versions(spark, job_dir, feed_columns))
 
 
 def stream_feed_upsert(
-    spark, root, job_dir: str | None = None, max_files_per_trigger: int | None = None, synced_at: str | None = None
+    spark,
+    root,
+    job_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    synced_at: str | None = None,
+    compact_every: int = 10,
 ):
     """The recall table kept current from the streamed feed: base table plus the newest version per key."""
     job_dir = job_dir or new_job_dir(spark, "stream_feed_upsert")
-    run_latest_per_key(spark, root, job_dir, max_files_per_trigger)
+    run_latest_per_key(spark, root, job_dir, max_files_per_trigger, compact_every)
     feed_columns = read_table(spark, root, RECALL_FEED).columns
     # Each batch wrote its keys' newest version so far; one window picks the newest per key
     # across batches and against the base table.
-    changes = read_batches(spark, sub(job_dir, "changes")).select(*feed_columns)
+    changes = read_changes(spark, sub(job_dir, "changes")).select(*feed_columns)
     candidates = stamp(flatten_struct_column(changes), synced_at).drop("arrival_id")
     return upsert_newest(read_table(spark, root, RECALL_TABLE), candidates, ARRIVAL_ORDER)
 

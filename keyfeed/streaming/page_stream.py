@@ -30,7 +30,7 @@ from keyfeed.operators.merge import upsert_newest
 from keyfeed.operators.ordered import running_sum
 from keyfeed.operators.sync import PAGE_ORDER, accepted_report_days
 from keyfeed.sources.tables import RECALL_PAGES, RECALL_TABLE, SYNC_RUNS, read_table
-from keyfeed.streaming.common import batch_dir, read_batches, run_until_caught_up, stream_table, write_batch
+from keyfeed.streaming.common import batch_dir, compact, read_batches, read_changes, run_until_caught_up, stream_table, write_batch
 from keyfeed.workspace import new_job_dir, sub
 
 OUTPUTS = ("changes", "quarantine", "progress", "cursor")
@@ -47,6 +47,7 @@ def _apply_batch(
     outputs: tuple[str, ...],
     preferred: list[str],
     runs: DataFrame,
+    compact_every: int = 10,
 ) -> None:
     pages = pages.persist()
     try:
@@ -54,6 +55,8 @@ def _apply_batch(
         if "quarantine" in outputs:
             write_batch(rejected, sub(job_dir, "quarantine"), batch_id)
         if "changes" in outputs:
+            if batch_id > 0 and batch_id % compact_every == 0:
+                compact(spark, sub(job_dir, "changes"), KEY, list(PAGE_ORDER), batch_id - 1)
             flat = flat_ops.flatten(accepted, list(PAGE_ORDER), preferred)
             newest = latest_per_key(flat, KEY, PAGE_ORDER)
             write_batch(newest, sub(job_dir, "changes"), batch_id)
@@ -86,6 +89,7 @@ def run_page_stream(
     job_dir: str,
     outputs: tuple[str, ...] = OUTPUTS,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 10,
 ) -> None:
     """Run (or resume from its checkpoint) the page stream until every available file is read."""
     preferred = read_table(spark, root, RECALL_TABLE).columns
@@ -93,7 +97,7 @@ def run_page_stream(
     stream = stream_table(spark, root, RECALL_PAGES, max_files_per_trigger)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        _apply_batch(spark, batch, batch_id, job_dir, outputs, preferred, runs)
+        _apply_batch(spark, batch, batch_id, job_dir, outputs, preferred, runs, compact_every)
 
     q = (
         stream.writeStream.option("checkpointLocation", sub(job_dir, "checkpoint"))
@@ -108,18 +112,23 @@ def synced_table(spark: SparkSession, root: str, job_dir: str, synced_at: str |
     """Base table upserted with the newest version per key over all written batches."""
     base = read_table(spark, root, RECALL_TABLE)
     try:
-        changes = read_batches(spark, sub(job_dir, "changes"))
+        changes = read_changes(spark, sub(job_dir, "changes"))
     except Exception:
         return base
-    return upsert_newest(base, stamp(changes.drop("batch"), synced_at), PAGE_ORDER)
+    return upsert_newest(base, stamp(changes, synced_at), PAGE_ORDER)
 
 
 def sync_stream_checkpointed(
-    spark, root, job_dir: str | None = None, max_files_per_trigger: int | None = None, synced_at: str | None = None
+    spark,
+    root,
+    job_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    synced_at: str | None = None,
+    compact_every: int = 10,
 ):
     """Streaming sync of landed pages into the recall table, resumable from its checkpoint."""
     job_dir = job_dir or new_job_dir(spark, "sync_stream_checkpointed")
-    run_page_stream(spark, root, job_dir, ("changes", "quarantine", "cursor"), max_files_per_trigger)
+    run_page_stream(spark, root, job_dir, ("changes", "quarantine", "cursor"), max_files_per_trigger, compact_every)
     return synced_table(spark, root, job_dir, synced_at)
 
 

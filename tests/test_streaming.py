@@ -114,3 +114,22 @@ def test_report_after_stream_matches_report_on_batch_table(spark, data_dir, scra
         value_counts(sync_plans.sync_feed_full(spark, root, job_dir=f"{scratch}/b"), "status")
     )
     assert report_plans.record_count(spark, root).first()[0] > 0
+
+
+def test_compacted_streams_equal_batch_jobs(spark, data_dir, scratch):
+    """Many small batches with frequent compaction end where the batch jobs end."""
+    import os
+
+    src = f"{data_dir}/sf0.01"
+    root = f"{scratch}/root"
+    os.makedirs(root)
+    _copy_tables(spark, src, root, ["recall_table", "sync_runs"])
+    spark.read.parquet(f"{src}/recall_feed.parquet").repartition(9).write.parquet(f"{root}/recall_feed.parquet")
+    spark.read.parquet(f"{src}/recall_pages.parquet").repartition(5).write.parquet(f"{root}/recall_pages.parquet")
+    feed_job, page_job = f"{scratch}/feed", f"{scratch}/pages"
+    streamed = feed_stream.stream_feed_upsert(spark, root, job_dir=feed_job, max_files_per_trigger=1, compact_every=2)
+    assert os.path.isdir(f"{feed_job}/changes_compacted")
+    assert _rows(streamed) == _rows(sync_plans.sync_feed_full(spark, src, job_dir=f"{scratch}/b1"))
+    synced = page_stream.sync_stream_checkpointed(spark, root, job_dir=page_job, max_files_per_trigger=1, compact_every=2)
+    assert os.path.isdir(f"{page_job}/changes_compacted")
+    assert _rows(synced) == _rows(sync_plans.sync_pages_full(spark, src, job_dir=f"{scratch}/b2"))
