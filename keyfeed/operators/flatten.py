@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from keyfeed.functions.jsontext import is_variant_object, variant_leaf_text, variant_type
 from keyfeed.operators.pages import PAGE_COLUMNS, elements, parse_pages
+from keyfeed.workspace import checkpointed
 
 SEP = "_"
 KEY = "recall_number"
@@ -207,7 +208,7 @@ def split_records(pages: DataFrame) -> tuple[DataFrame, DataFrame, list[Leaf]]:
     page bodies are parsed once although discovery, classification and
     flattening each read the elements.
     """
-    return split_elements(elements(pages).checkpoint(), bad_pages(pages))
+    return split_elements(checkpointed(elements(pages)), bad_pages(pages))
 
 
 def ordered_names(groups: dict[str, list[Leaf]], preferred: list[str] | None = None) -> list[str]:

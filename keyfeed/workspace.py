@@ -27,6 +27,18 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df):
+    """``df.checkpoint()`` into the session's shared checkpoint folder.
+
+    The SparkContext's checkpoint folder is taken from ``spark.checkpoint.dir``
+    when the session names one but the context has none yet.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    return df.checkpoint()
+
+
 def new_job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return posixpath.join(shared_root(spark), "keyfeed", job, uuid.uuid4().hex)
