@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfeed.functions import compact_date, preview, year_text
-from keyfeed.functions.util import as_col
 
 
 def value_counts(df: DataFrame, by: str, top: int | None = None, name: str | None = None) -> DataFrame:
@@ -140,11 +139,3 @@ def with_iso_date(df: DataFrame, col: str, key: str = "recall_number") -> DataFr
     from keyfeed.functions import compact_date_to_iso
 
     return df.select(key, col, compact_date_to_iso(col).alias(f"{col}_iso"))
-
-
-def top_by(df: DataFrame, by: str, n: int = 10) -> DataFrame:
-    return value_counts(df, by, top=n)
-
-
-def count_where(c: Column | str) -> Column:
-    return F.count_if(as_col(c))
