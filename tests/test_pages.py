@@ -25,6 +25,7 @@ def page(page_id, results=None, status=200, body=None, run_id=1, skip=0, attempt
     if body is None and results is not None:
         meta = {"results": {"skip": skip, "limit": limit, "total": total if total is not None else len(results)}}
         body = json.dumps({"meta": meta, "results": results})
+    # The key in this URL is made up for the test.
     url = f"https://api.example/recalls.json?api_key=SECRET{page_id}&limit={limit}&skip={skip}"
     return (page_id, run_id, url, skip, limit, attempt, T0 + dt.timedelta(seconds=page_id), status, body)
 
