@@ -263,3 +263,45 @@ def test_state_advance(spark, data_dir, folder, scratch):
         want[conn] = (cursor.isoformat() + "T00:00:00Z" if cursor else None, total, n)
     got = {r[0]: tuple(r[1:]) for r in sync_plans.sync_state_advance(spark, root, job_dir=f"{scratch}/st").collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_upsert_change_summary(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    table = {r["recall_number"]: r for r in _rows(root, "recall_table")}
+    cols = [c for c in next(iter(table.values())) if c not in ("_synced_at", "_deleted", "recall_number")]
+
+    def flat(r):
+        out = dict(r)
+        refs = r["product_refs"]
+        for c in cols:
+            if c.startswith("product_refs_"):
+                v = refs.get(c[len("product_refs_"):]) if refs else None
+                out[c] = ("[" + ", ".join(json.dumps(x) for x in v) + "]" if v else None) if isinstance(v, list) else v
+        return tuple(out.get(c) for c in cols)
+
+    state = {k: tuple(r[c] for c in cols) for k, r in table.items()}
+    runs = defaultdict(list)
+    for r in _rows(root, "recall_feed"):
+        runs[r["run_id"]].append(r)
+    order = sorted(runs, key=lambda run: (min(r["fetched_at"] for r in runs[run]), run))
+    want = {}
+    for run in order:
+        last = {}
+        for r in runs[run]:
+            k = r["recall_number"]
+            if k is not None and (k not in last or tuple(r[c] for c in ORDER) > tuple(last[k][c] for c in ORDER)):
+                last[k] = r
+        counts = [0, 0, 0]
+        for k, r in last.items():
+            v = flat(r)
+            if k not in state:
+                counts[0] += 1
+            elif state[k] != v:
+                counts[1] += 1
+            else:
+                counts[2] += 1
+            state[k] = v
+        want[run] = tuple(counts)
+    got = {r[0]: tuple(r[1:]) for r in feed_plans.upsert_change_summary(spark, root).collect()}
+    assert got == want
