@@ -118,12 +118,14 @@ def status_history(feed: DataFrame, key: str = KEY) -> DataFrame:
 
     Repeats are dropped with ``changes_only``, which cuts a hot key's arrivals
     into ordered slices across tasks, so no task sorts all arrivals of one
-    key; only the status changes are gathered per key.
+    key; only the status changes are gathered per key. Replays need no
+    separate pass: a replay repeats its arrival's order and status, so it is a
+    repeat like any other, and arrivals are counted as distinct ids.
     """
     from keyfeed.operators.ordered import changes_only
 
-    arrivals = dedupe_arrivals(feed).where(F.col(key).isNotNull())
-    counts = arrivals.groupBy(key).agg(F.count(F.lit(1)).alias("arrivals"))
+    arrivals = feed.where(F.col(key).isNotNull())
+    counts = arrivals.groupBy(key).agg(F.count_distinct("arrival_id").alias("arrivals"))
     with_status = arrivals.where(F.col("status").isNotNull()).select(key, *ARRIVAL_ORDER, "status")
     changes = changes_only(with_status, key, list(ARRIVAL_ORDER), "status")
     lists = changes.groupBy(key).agg(
