@@ -1,6 +1,6 @@
 """All named jobs, by name, and a command-line runner for them.
 
-    spark-submit --py-files keyfeed.zip -m keyfeed.jobs count_by_status /data/recalls --show 20
+    spark-submit --py-files keyfeed.zip keyfeed/jobs.py count_by_status /data/recalls --show 20
     python -m keyfeed.jobs sync_pages_full /data/recalls --output /data/out/table
 
 A job is a function of ``(spark, root)`` returning a DataFrame. ``--output``
