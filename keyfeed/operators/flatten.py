@@ -225,22 +225,37 @@ def flatten(
     preferred: list[str] | None = None,
     v: str = "element",
     leaves: list[Leaf] | None = None,
+    declared: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One row per record: ``keep`` columns, then one string column per flattened name."""
+    """One row per record: ``keep`` columns, then one string column per flattened name.
+
+    ``declared`` names are always columns (NULL where no record holds them), so
+    a declared target schema does not depend on which records a batch has.
+    """
     if leaves is None:
         leaves = discover_leaves(accepted, v)
     groups = group_by_name(leaves)
     e = F.col(v)
     cols = []
-    for name in ordered_names(groups, preferred):
-        texts = [variant_leaf_text(get(e, l.path), l.kind) for l in groups[name]]
-        cols.append((texts[0] if len(texts) == 1 else F.coalesce(*texts)).alias(name))
+    names = ordered_names({**{d: [] for d in declared}, **groups}, preferred)
+    for name in names:
+        texts = [variant_leaf_text(get(e, l.path), l.kind) for l in groups.get(name, [])]
+        if not texts:
+            value = F.lit(None).cast("string")
+        else:
+            value = texts[0] if len(texts) == 1 else F.coalesce(*texts)
+        cols.append(value.alias(name))
     return accepted.select(*[F.col(c) for c in keep], *cols)
 
 
-def flatten_pages(pages: DataFrame, preferred: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
+def flatten_pages(
+    pages: DataFrame,
+    preferred: list[str] | None = None,
+    keep: list[str] | None = None,
+    declared: tuple[str, ...] = (),
+) -> DataFrame:
     accepted, _, _ = split_records(pages)
-    return flatten(accepted, keep or ["page_id", "position"], preferred)
+    return flatten(accepted, keep or ["page_id", "position"], preferred, declared=declared)
 
 
 def name_collisions(pages: DataFrame) -> DataFrame:

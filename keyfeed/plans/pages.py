@@ -13,6 +13,12 @@ from keyfeed.operators.sync import latest_report_date_by_run
 from keyfeed.sources.tables import RECALL_PAGES, RECALL_TABLE, SYNC_RUNS, read_table
 
 
+# Flattened names of the nested address object that some records send in place of
+# address_1/address_2. They are declared so that the flattened schema (and the synced
+# table's) is the same whether or not a given set of pages holds such a record.
+DECLARED_NAMES = ("address_line", "address_unit")
+
+
 def _pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, RECALL_PAGES)
 
@@ -52,7 +58,7 @@ def page_sequence_gaps(spark, root):
 def flatten_records(spark, root):
     """Accepted page records as flat rows of string columns, nested names joined by '_'."""
     preferred = read_table(spark, root, RECALL_TABLE).columns
-    return flat_ops.flatten_pages(_pages(spark, root), preferred)
+    return flat_ops.flatten_pages(_pages(spark, root), preferred, declared=DECLARED_NAMES)
 
 
 def flatten_name_collisions(spark, root):

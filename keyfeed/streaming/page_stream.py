@@ -29,6 +29,7 @@ from keyfeed.operators.feed import KEY, latest_per_key, stamp
 from keyfeed.operators.merge import upsert_newest
 from keyfeed.operators.ordered import running_sum
 from keyfeed.operators.sync import PAGE_ORDER, accepted_report_days
+from keyfeed.plans.pages import DECLARED_NAMES
 from keyfeed.sources.tables import RECALL_PAGES, RECALL_TABLE, SYNC_RUNS, read_table
 from keyfeed.streaming.common import batch_dir, compact, read_batches, read_changes, run_until_caught_up, stream_table, write_batch
 from keyfeed.workspace import new_job_dir, sub
@@ -48,6 +49,7 @@ def _apply_batch(
     preferred: list[str],
     runs: DataFrame,
     compact_every: int = 10,
+    declared: tuple[str, ...] = (),
 ) -> None:
     pages = pages.persist()
     try:
@@ -57,7 +59,7 @@ def _apply_batch(
         if "changes" in outputs:
             if batch_id > 0 and batch_id % compact_every == 0:
                 compact(spark, sub(job_dir, "changes"), KEY, list(PAGE_ORDER), batch_id - 1)
-            flat = flat_ops.flatten(accepted, list(PAGE_ORDER), preferred)
+            flat = flat_ops.flatten(accepted, list(PAGE_ORDER), preferred, declared=declared)
             newest = latest_per_key(flat, KEY, PAGE_ORDER)
             write_batch(newest, sub(job_dir, "changes"), batch_id)
         if "progress" in outputs:
@@ -97,7 +99,7 @@ def run_page_stream(
     stream = stream_table(spark, root, RECALL_PAGES, max_files_per_trigger)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        _apply_batch(spark, batch, batch_id, job_dir, outputs, preferred, runs, compact_every)
+        _apply_batch(spark, batch, batch_id, job_dir, outputs, preferred, runs, compact_every, DECLARED_NAMES)
 
     q = (
         stream.writeStream.option("checkpointLocation", sub(job_dir, "checkpoint"))

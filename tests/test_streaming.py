@@ -87,7 +87,7 @@ def test_page_stream_replayed_batch_is_harmless(spark, data_dir, scratch):
     preferred = spark.read.parquet(f"{root}/recall_table.parquet").columns
     runs = spark.read.parquet(f"{root}/sync_runs.parquet").select("run_id", "connection_id")
     for _ in range(2):
-        page_stream._apply_batch(spark, pages, 0, job, page_stream.OUTPUTS, preferred, runs)
+        page_stream._apply_batch(spark, pages, 0, job, page_stream.OUTPUTS, preferred, runs, 10, page_plans.DECLARED_NAMES)
     synced = page_stream.synced_table(spark, root, job)
     batch = sync_plans.sync_pages_full(spark, root, job_dir=f"{scratch}/b")
     assert _rows(synced) == _rows(batch)
