@@ -106,10 +106,6 @@ def is_variant_object(v) -> Column:
     return F.try_variant_get(as_col(v), "$", "struct<>").isNotNull()
 
 
-def is_variant_array(v) -> Column:
-    return F.coalesce(variant_type(v).startswith("ARRAY"), F.lit(False))
-
-
 def variant_scalar_text(v) -> Column:
     """A scalar VARIANT as text: strings as sent, numbers and booleans as JSON text, null -> NULL."""
     return F.try_variant_get(as_col(v), "$", "string")
