@@ -187,3 +187,18 @@ def register(spark, transport=None) -> str:
         bound = type("PagedApiDataSource", (PagedApiDataSource,), {"transport": staticmethod(transport)})
         spark.dataSource.register(bound)
     return PagedApiDataSource.name()
+
+
+def land(fetched, base: str):
+    """Write fetched pages once as a new Parquet version under ``base`` and return the landed table.
+
+    Every action on an API read would fetch again; downstream jobs read the
+    landed copy instead, which also gives each page row a ``page_id``.
+    """
+    from pyspark.sql import functions as F
+
+    from keyfeed.workspace import new_version
+
+    path = new_version(base)
+    fetched.withColumn("page_id", F.monotonically_increasing_id()).write.parquet(path)
+    return fetched.sparkSession.read.parquet(path)
