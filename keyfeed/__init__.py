@@ -12,6 +12,7 @@ Layout:
   operators/  DataFrame -> DataFrame building blocks
   plans/      Named jobs of (spark, root) over the feed tables
   streaming/  Structured Streaming syncs and maintained reports
+  jobs.py     Every named job by name, and a command-line runner
 """
 
 __version__ = "0.1.0"
