@@ -19,7 +19,10 @@ def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; fails when none is configured."""
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # Spark Connect: only the session setting is visible
+            root = None
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set: configure a shared folder that every executor can reach"
@@ -34,8 +37,12 @@ def checkpointed(df):
     when the session names one but the context has none yet.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    try:
+        context = spark.sparkContext
+    except Exception:  # a Spark Connect session has no local context; the server's setting applies
+        return df.checkpoint()
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(spark))
     return df.checkpoint()
 
 
