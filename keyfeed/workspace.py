@@ -95,3 +95,31 @@ def ship_package_by_value() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(keyfeed)
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, as ``--py-files`` does, once per application.
+
+    Python tasks can then import it where it isn't installed, and what a module
+    keeps in memory serves all tasks of a Python worker.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    context = spark.sparkContext
+    if context.applicationId in _shipped:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="keyfeed-code-"), "keyfeed-code.zip")
+    with zipfile.ZipFile(archive, "w") as code:
+        for folder, _, names in os.walk(package):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    code.write(path, os.path.relpath(path, os.path.dirname(package)))
+    context.addPyFile(archive)
+    _shipped.add(context.applicationId)
