@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfeed.llm.byte_vocabulary import SPLIT_PATTERN, read_json, token_bytes
-from keyfeed.llm.text_columns import text_function
+from keyfeed.llm.text_columns import arrow_function, text_function
 from keyfeed.workspace import checkpointed
 
 #: Pieces of one length that are ranked together in one task.
@@ -150,7 +150,7 @@ def best_fit_pack(pieces: DataFrame, capacity: int, id_col: str = "doc_id") -> D
     within = Window.partitionBy("length", "_share").orderBy(*pieces.columns)
     ranked = shared.withColumn("_rank", F.row_number().over(within) - 1).join(sizes, ["length", "_share"])
 
-    @F.arrow_udf("sequence_id bigint, offset bigint")
+    @arrow_function("sequence_id bigint, offset bigint")
     def place(length: pa.Array, rank: pa.Array) -> pa.Array:
         length, rank = length.to_numpy(), rank.to_numpy()
         # The plan is sorted by length and rank, which together fit one integer.

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyfeed.llm import byte_bpe, packing, token_counts
+from keyfeed.llm import byte_bpe, lz_fingerprint, packing, simhash, token_counts
 from keyfeed.llm.byte_vocabulary import SPLIT_PATTERN
 from keyfeed.sources.tables import read_table
 
@@ -34,3 +34,13 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds a context of 512 tokens."""
     return token_counts.count_tokens(read_table(spark, root, "documents"), _vocabulary("byte_bpe_50k.json"), 512)
+
+
+def edited_text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's fingerprint, and how it compares with an edited copy and the next document."""
+    return lz_fingerprint.edit_resistance(read_table(spark, root, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's SimHash fingerprint and group of near-duplicates."""
+    return simhash.near_duplicate_groups(read_table(spark, root, "documents"), shingle=3, max_distance=2)

@@ -14,16 +14,21 @@ from pyspark.sql.types import StructType
 from keyfeed.workspace import ship_package
 
 
+def arrow_function(schema: str | StructType) -> Callable:
+    """Makes a column function of one that takes and returns Arrow arrays, with this package sent along."""
+    ship_package(SparkSession.active())
+    return F.arrow_udf(schema)
+
+
 def text_function(rows: Callable[[Sequence[str]], Iterable[tuple]], schema: str) -> Callable[[Column | str], Column]:
     """A column function from text to a struct of ``schema``.
 
     ``rows`` takes the texts of one Arrow batch, NULL given as the empty text,
     and yields one tuple per text, in order.
     """
-    ship_package(SparkSession.active())
     fields = StructType.fromDDL(schema)
 
-    @F.arrow_udf(fields)
+    @arrow_function(fields)
     def apply(texts: pa.Array) -> pa.Array:
         found: Any = list(zip(*rows([t or "" for t in texts.to_pylist()]), strict=True)) or [[]] * len(fields)
         return pa.StructArray.from_arrays(
