@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keyfeed.llm import byte_bpe, lz_fingerprint, packing, simhash, token_counts
+from keyfeed.llm import byte_bpe, lz_fingerprint, packing, pii, quality, simhash, token_counts, toxicity
 from keyfeed.llm.byte_vocabulary import SPLIT_PATTERN
 from keyfeed.sources.tables import read_table
 
@@ -44,3 +45,36 @@ def edited_text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash fingerprint and group of near-duplicates."""
     return simhash.near_duplicate_groups(read_table(spark, root, "documents"), shingle=3, max_distance=2)
+
+
+def trust_model(spark: SparkSession, root: str, docs: DataFrame) -> quality.TrustModel:
+    """What sets the documents labelled as good apart from all of ``docs``."""
+    return quality.fit_trust(docs, read_table(spark, root, "labels").where("quality = 1"))
+
+
+def judged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's measures and whether the quality rules keep it."""
+    docs = read_table(spark, root, "documents")
+    return quality.apply_rules(docs, trust_model(spark, root, docs))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's personal data by kind and place."""
+    return pii.find_personal_data(read_table(spark, root, "documents"))
+
+
+def _held_out(doc_id: str = "doc_id") -> Column:
+    """A fifth of the documents, chosen by id, that no classifier learns from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, root: str, docs: DataFrame) -> toxicity.TextNet:
+    """A toxicity classifier trained on the labels of ``docs``, held-out documents left aside."""
+    return toxicity.fit_toxicity(docs, read_table(spark, root, "labels").where(~_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity, and whether it was held out from training."""
+    docs = read_table(spark, root, "documents")
+    scored = toxicity.score_documents(docs, toxicity_model(spark, root, docs))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
