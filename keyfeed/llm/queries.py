@@ -12,9 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfeed.llm import byte_bpe, lz_fingerprint, packing, pii, quality, simhash, token_counts, toxicity
+from keyfeed.llm import byte_bpe, lz_fingerprint, packing, pii, quality, simhash, token_counts, toxicity, warc
 from keyfeed.llm.byte_vocabulary import SPLIT_PATTERN
 from keyfeed.sources.tables import read_table
+from keyfeed.workspace import new_job_dir
 
 
 def _vocabulary(name: str) -> str:
@@ -78,3 +79,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     scored = toxicity.score_documents(docs, toxicity_model(spark, root, docs))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to WARC archives and read back."""
+    return warc.archive_and_verify(read_table(spark, root, "pages"), new_job_dir(spark, "archives"))
