@@ -12,30 +12,42 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfeed.llm import byte_bpe, lz_fingerprint, packing, pii, quality, simhash, token_counts, toxicity, warc
+from keyfeed.llm import (
+    byte_bpe,
+    html_wrappers,
+    lz_fingerprint,
+    packing,
+    pii,
+    quality,
+    simhash,
+    token_counts,
+    toxicity,
+    warc,
+)
 from keyfeed.llm.byte_vocabulary import SPLIT_PATTERN
 from keyfeed.sources.tables import read_table
 from keyfeed.workspace import new_job_dir
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary(name: str) -> str:
+    """The path of a vocabulary file."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's token pieces with their place in sequences of 2048 tokens."""
-    return packing.pack_documents(read_table(spark, root, "documents"), _vocabulary("byte_bpe_50k.json"), 2048)
+    return packing.pack_documents(read_table(spark, root, "documents"), vocabulary("byte_bpe_50k.json"), 2048)
 
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     docs = read_table(spark, root, "documents")
-    return byte_bpe.round_trip(docs, _vocabulary("byte_bpe_multi_50k.tiktoken"), SPLIT_PATTERN)
+    return byte_bpe.round_trip(docs, vocabulary("byte_bpe_multi_50k.tiktoken"), SPLIT_PATTERN)
 
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds a context of 512 tokens."""
-    return token_counts.count_tokens(read_table(spark, root, "documents"), _vocabulary("byte_bpe_50k.json"), 512)
+    return token_counts.count_tokens(read_table(spark, root, "documents"), vocabulary("byte_bpe_50k.json"), 512)
 
 
 def edited_text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
@@ -84,3 +96,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page written to WARC archives and read back."""
     return warc.archive_and_verify(read_table(spark, root, "pages"), new_job_dir(spark, "archives"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's main text."""
+    return html_wrappers.extract_articles(read_table(spark, root, "pages"))

@@ -143,3 +143,18 @@ def near_duplicate_groups(
     grouped = printed.join(prints.select("simhash", "component_id"), "simhash")
     digits = F.lpad(F.lower(F.hex("simhash")), 16, "0")
     return grouped.select(id_col, digits.alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle: int = 3, max_distance: int = 2, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Keeps one document of each group of near-duplicates, that with the smallest id, with all its columns.
+
+    Of rows with the same id one is kept. Rows without an id all stay.
+    """
+    groups = checkpointed(near_duplicate_groups(docs, shingle, max_distance, id_col, text_col))
+    copies = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("copy_id")).distinct()
+    first = groups.where(F.col(id_col) == F.col("component_id")).groupBy(F.col(id_col).alias("copy_id")).count()
+    repeated = first.where("count > 1").select("copy_id")
+    once = docs.join(copies.union(repeated), docs[id_col] == F.col("copy_id"), "left_anti")
+    return once.union(docs.join(repeated, docs[id_col] == F.col("copy_id"), "left_semi").dropDuplicates([id_col]))
