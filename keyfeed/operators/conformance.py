@@ -3,21 +3,23 @@
 The rule catalogue is configuration (one row per rule, a few dozen at most),
 so it is read on the driver and compiled into ONE aggregation over the table:
 each rule contributes a ``checked`` and a ``violations`` counter. Regular
-expressions become literals, compiled once per task. A size guard refuses a
-catalogue that is not configuration-sized.
+expressions become literals, compiled once per task. A catalogue of very many
+rules takes several such aggregations of ``RULES_AT_ONCE`` rules each.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfeed.functions import compact_date
 from keyfeed.functions.util import quote_name
 
-MAX_RULES = 10_000
+RULES_AT_ONCE = 500
 
-_INT64 = r"^-?[0-9]+$"
+_INT64 = r"^-?[0-9]+\z"
 
 
 def _full_match(pattern: str) -> str:
@@ -51,16 +53,10 @@ def _string_elements(cell: Column) -> Column:
     return F.when(strings_only, F.try_variant_get(v, "$", "array<string>"))
 
 
-def field_conformance(table: DataFrame, rules: DataFrame) -> DataFrame:
-    spark = table.sparkSession
-    rule_rows = rules.limit(MAX_RULES + 1).collect()
-    if len(rule_rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} field rules; this is not a rule catalogue")
-    columns = set(table.columns)
-    aggs, present = [], []
-    for r in rule_rows:
-        if r["field"] not in columns:
-            continue
+def _counts(table: DataFrame, rules: list) -> DataFrame:
+    """How many values each rule checked and found in violation: (rule_id, checked, violations)."""
+    aggs = []
+    for r in rules:
         cell = F.col(quote_name(r["field"]))
         if r["per_element"]:
             elems = _string_elements(cell)
@@ -68,25 +64,30 @@ def field_conformance(table: DataFrame, rules: DataFrame) -> DataFrame:
             bad = F.size(F.filter(items, lambda e: _violates(r["rule"], e, r["allowed"], r["pattern"], r["date_format"])))
             checked = F.when(cell.isNull(), 0).when(elems.isNull(), 1).otherwise(F.size(items))
             violations = F.when(cell.isNull(), 0).when(elems.isNull(), 1).otherwise(bad)
-            aggs += [F.sum(checked).alias(f"r{r['rule_id']}__checked"), F.sum(violations).alias(f"r{r['rule_id']}__bad")]
+            counts = [F.sum(checked), F.sum(violations)]
         else:
-            aggs += [
-                F.count_if(cell.isNotNull()).alias(f"r{r['rule_id']}__checked"),
-                F.count_if(cell.isNotNull() & _violates(r["rule"], cell, r["allowed"], r["pattern"], r["date_format"])).alias(
-                    f"r{r['rule_id']}__bad"
-                ),
-            ]
-        present.append(r["rule_id"])
-    meta = spark.createDataFrame([(r["rule_id"], r["field"]) for r in rule_rows], "rule_id bigint, field string")
+            broken = _violates(r["rule"], cell, r["allowed"], r["pattern"], r["date_format"])
+            counts = [F.count_if(cell.isNotNull()), F.count_if(cell.isNotNull() & broken)]
+        aggs += [counts[0].alias(f"r{r['rule_id']}__checked"), counts[1].alias(f"r{r['rule_id']}__bad")]
+    parts = ", ".join(f"{r['rule_id']}L, `r{r['rule_id']}__checked`, `r{r['rule_id']}__bad`" for r in rules)
+    return table.agg(*aggs).selectExpr(f"stack({len(rules)}, {parts}) as (rule_id, checked, violations)")
+
+
+def field_conformance(table: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each rule's field, checked values and violations; 0 for fields that the table lacks."""
+    columns = set(table.columns)
+    present = [r for r in rules.collect() if r["field"] in columns]
+    out = rules.select("rule_id", "field")
+    zero = F.lit(0).cast("bigint")
     if not present:
-        return meta.select("rule_id", "field", F.lit(0).cast("bigint").alias("checked"), F.lit(0).cast("bigint").alias("violations"))
-    parts = ", ".join(f"{rid}L, `r{rid}__checked`, `r{rid}__bad`" for rid in present)
-    counts = table.agg(*aggs).selectExpr(f"stack({len(present)}, {parts}) as (rule_id, checked, violations)")
-    # The rule list is tiny on both sides; this join never touches table rows.
-    joined = meta.join(counts, "rule_id", "left")
+        return out.withColumns({"checked": zero, "violations": zero})
+    blocks = [present[i : i + RULES_AT_ONCE] for i in range(0, len(present), RULES_AT_ONCE)]
+    counts = reduce(DataFrame.unionByName, [_counts(table, block) for block in blocks])
+    # Both sides have one row per rule; this join never touches table rows.
+    joined = out.join(counts, "rule_id", "left")
     return joined.select(
         "rule_id",
         "field",
-        F.coalesce(F.col("checked").cast("bigint"), F.lit(0).cast("bigint")).alias("checked"),
-        F.coalesce(F.col("violations").cast("bigint"), F.lit(0).cast("bigint")).alias("violations"),
+        F.coalesce(F.col("checked").cast("bigint"), zero).alias("checked"),
+        F.coalesce(F.col("violations").cast("bigint"), zero).alias("violations"),
     )

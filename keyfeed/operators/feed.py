@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyfeed.functions import json_array_text
+from keyfeed.operators.ordered import changes_only, running_sum
 
 KEY = "recall_number"
 ARRIVAL_ORDER = ("fetched_at", "run_id", "page_skip", "position")
@@ -97,13 +98,13 @@ def duplicate_keys(feed: DataFrame, key: str = KEY) -> DataFrame:
 
     First one row per (run, key, content) with its distinct arrival count, then
     one row per (run, key). Replays share content, so an arrival id never spans
-    two versions and the per-version counts add up. Content compares with NULL
-    equal to NULL because grouping treats NULLs as equal.
+    two versions and the per-version counts add up. Contents compare by a hash of
+    their JSON text, which leaves out what is NULL.
     """
-    content = [c for c in record_columns(feed) if c != key]
+    content = F.to_json(F.struct(*[c for c in record_columns(feed) if c != key]))
     per_version = (
         feed.where(F.col(key).isNotNull())
-        .groupBy("run_id", key, F.struct(*content).alias("__content"))
+        .groupBy("run_id", key, F.sha2(content, 256).alias("__content"))
         .agg(F.count_distinct("arrival_id").alias("__ids"))
     )
     per_key = per_version.groupBy("run_id", key).agg(
@@ -122,12 +123,10 @@ def status_history(feed: DataFrame, key: str = KEY) -> DataFrame:
     separate pass: a replay repeats its arrival's order and status, so it is a
     repeat like any other, and arrivals are counted as distinct ids.
     """
-    from keyfeed.operators.ordered import changes_only
-
     arrivals = feed.where(F.col(key).isNotNull())
     counts = arrivals.groupBy(key).agg(F.count_distinct("arrival_id").alias("arrivals"))
     with_status = arrivals.where(F.col("status").isNotNull()).select(key, *ARRIVAL_ORDER, "status")
-    changes = changes_only(with_status, key, list(ARRIVAL_ORDER), "status")
+    changes = changes_only(with_status, key, list(ARRIVAL_ORDER), "status", F.date_trunc("month", "fetched_at"))
     lists = changes.groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in ARRIVAL_ORDER], F.col("status")))).alias("__changes")
     )
@@ -138,3 +137,31 @@ def status_history(feed: DataFrame, key: str = KEY) -> DataFrame:
         statuses.alias("statuses"),
         F.try_element_at(statuses, F.lit(-1)).alias("final_status"),
     )
+
+
+def version_history(feed: DataFrame, key: str = KEY) -> DataFrame:
+    """Every version of each key with the time span it was current.
+
+    A version is a stretch of arrivals with equal flattened content, so content
+    that comes back after a change is a new version. The order of a key's arrivals
+    is worked out in monthly slices; only its changes meet in one task.
+    """
+    order = [*ARRIVAL_ORDER, "arrival_id"]
+    arrivals = flatten_struct_column(dedupe_arrivals(feed.where(F.col(key).isNotNull())))
+    content = [c for c in record_columns(arrivals) if c != key]
+    month = F.date_trunc("month", "fetched_at")
+    # NULL and '' differ in the JSON text: it leaves out what is NULL.
+    arrivals = arrivals.withColumns({"__one": F.lit(1), "__content": F.sha2(F.to_json(F.struct(*content)), 256)})
+    placed = running_sum(arrivals, key, order, "__one", "__place", month)
+    changes = changes_only(placed, key, order, "__content", month)
+    totals = arrivals.groupBy(key).agg(F.count(F.lit(1)).alias("__total"))
+    w = Window.partitionBy(key).orderBy(*order)
+    following = F.coalesce(F.lead("__place").over(w), F.col("__total") + 1)
+    return changes.join(totals, key).select(
+        key,
+        F.row_number().over(w).cast("bigint").alias("version"),
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(w).alias("valid_to"),
+        (following - F.col("__place")).alias("arrivals"),
+        *content,
+    )

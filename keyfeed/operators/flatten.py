@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyfeed.functions.jsontext import is_variant_object, variant_leaf_text, variant_type
-from keyfeed.operators.pages import PAGE_COLUMNS, elements, parse_pages
+from keyfeed.operators.pages import PAGE_COLUMNS, elements, parsed_elements
 from keyfeed.workspace import checkpointed
 
 SEP = "_"
@@ -80,12 +80,19 @@ def _to_struct(schema_text: str | None) -> T.StructType | None:
     return None
 
 
-def _walk(dt: T.StructType, prefix: tuple[str, ...], leaves: list[Leaf], mixed: list[tuple[str, ...]]) -> None:
+def _walk(
+    dt: T.StructType,
+    prefix: tuple[str, ...],
+    leaves: list[Leaf],
+    mixed: list[tuple[str, ...]],
+    objects: list[tuple[str, ...]],
+) -> None:
     for f in dt.fields:
         p = prefix + (f.name,)
         t = f.dataType
         if isinstance(t, T.StructType):
-            _walk(t, p, leaves, mixed)
+            objects.append(p)
+            _walk(t, p, leaves, mixed, objects)
         elif isinstance(t, T.ArrayType):
             leaves.append(Leaf(p, "array"))
         elif isinstance(t, T.VariantType):
@@ -101,17 +108,21 @@ def discover_leaves(df: DataFrame, v: str = "element") -> list[Leaf]:
     text = df.agg(F.schema_of_variant_agg(_objects_only(root)).alias("s")).first()["s"]
     leaves: list[Leaf] = []
     mixed: list[tuple[str, ...]] = []
+    objects: list[tuple[str, ...]] = []
     st = _to_struct(text)
     if st is not None:
-        _walk(st, (), leaves, mixed)
-    while mixed:
+        _walk(st, (), leaves, mixed, objects)
+    while mixed or objects:
         exprs = [F.schema_of_variant_agg(_objects_only(get(root, p))).alias(f"m{i}") for i, p in enumerate(mixed)]
+        exprs += [F.max(F.is_variant_null(get(root, p))).alias(f"o{i}") for i, p in enumerate(objects)]
         row = df.agg(*exprs).first()
-        pending, mixed = mixed, []
+        # What is an object in some records and null in others is a name of its own in the latter.
+        leaves += [Leaf(p, "mixed") for i, p in enumerate(objects) if row[f"o{i}"]]
+        pending, mixed, objects = mixed, [], []
         for i, p in enumerate(pending):
             sub = _to_struct(row[f"m{i}"])
             if sub is not None:
-                _walk(sub, p, leaves, mixed)
+                _walk(sub, p, leaves, mixed, objects)
     return leaves
 
 
@@ -119,15 +130,29 @@ def group_by_name(leaves: list[Leaf], sep: str = SEP) -> dict[str, list[Leaf]]:
     groups: dict[str, list[Leaf]] = defaultdict(list)
     for leaf in leaves:
         groups[leaf.name(sep)].append(leaf)
-    folded: dict[str, list[str]] = defaultdict(list)
-    for name in groups:
-        folded[name.lower()].append(name)
-    clashes = [sorted(v) for v in folded.values() if len(v) > 1]
-    if clashes:
-        raise ValueError(f"flattened names differ only by case, which Spark columns cannot hold apart: {clashes}")
     return dict(groups)
 
 
+def column_names(names: list[str]) -> dict[str, str]:
+    """A column name for each flattened name, in the order given.
+
+    Spark doesn't tell columns apart by case. The first spelling of a name keeps
+    it; each further one gets the next free number behind it, from ``_2`` on.
+    """
+    taken = {name.lower() for name in names}
+    first: set[str] = set()
+    columns = {}
+    for name in names:
+        column, number = name, 1
+        while number == 1 and column.lower() in first or number > 1 and column.lower() in taken:
+            number += 1
+            column = f"{name}_{number}"
+        columns[name] = column
+        first.add(name.lower())
+        taken.add(column.lower())
+    return columns
+
+
 def present(v: Column, leaf: Leaf) -> Column:
     """True when the record produces this leaf: the value exists (JSON null included) and is not an object."""
     x = get(v, leaf.path)
@@ -176,39 +201,37 @@ def classify_elements(els: DataFrame, groups: dict[str, list[Leaf]], v: str = "e
     return els.withColumn("reason", reason).withColumn(KEY, F.when(key_t == "STRING", key_text))
 
 
-def bad_pages(pages: DataFrame) -> DataFrame:
-    """One reject row (reason ``bad_body``) per page with status 200 that is not a JSON object with a ``results`` array."""
-    return parse_pages(pages).where(~F.col("good")).select(
-        "page_id",
-        "run_id",
-        F.lit(None).cast("int").alias("position"),
-        F.lit(None).cast("string").alias(KEY),
-        F.lit("bad_body").alias("reason"),
-    )
-
+def split_elements(parsed: DataFrame) -> tuple[DataFrame, DataFrame, list[Leaf]]:
+    """Classify ``parsed_elements`` rows: (accepted elements, rejects, leaves of the accepted elements).
 
-def split_elements(els: DataFrame, bad: DataFrame | None = None) -> tuple[DataFrame, DataFrame, list[Leaf]]:
-    """Classify parsed elements: (accepted elements, rejects, collision-discovery leaves)."""
-    leaves = discover_leaves(keyed_objects(els))
+    Rejects hold one row per rejected element and one per page with status 200
+    whose body is not a JSON object with a ``results`` array (reason ``bad_body``).
+    """
+    found = parsed.where("position IS NOT NULL").drop("good")
+    leaves = discover_leaves(keyed_objects(found))
     groups = group_by_name(leaves)
-    classified = classify_elements(els, groups)
+    classified = classify_elements(found, groups)
     accepted = classified.where(F.col("reason").isNull()).drop("reason")
-    rejected = classified.where(F.col("reason").isNotNull()).select("page_id", "run_id", "position", KEY, "reason")
-    if bad is not None:
-        rejected = rejected.unionByName(bad)
-    return accepted, rejected, leaves
+    if any(len(same) > 1 for same in groups.values()):
+        # Some paths may occur only in records that were rejected for a collision.
+        seen = accepted.agg(*[F.max(present(F.col("element"), leaf)).alias(f"l{i}") for i, leaf in enumerate(leaves)]).first()
+        leaves = [leaf for i, leaf in enumerate(leaves) if seen[f"l{i}"]]
+    columns = ["page_id", "run_id", "position", KEY, "reason"]
+    rejected = classified.where(F.col("reason").isNotNull()).select(*columns)
+    bad = parsed.where("NOT good").select(
+        "page_id", "run_id", "position", F.lit(None).cast("string").alias(KEY), F.lit("bad_body").alias("reason")
+    )
+    return accepted, rejected.unionByName(bad), leaves
 
 
 def split_records(pages: DataFrame) -> tuple[DataFrame, DataFrame, list[Leaf]]:
-    """Classify every element of good pages: (accepted elements, rejects, collision-discovery leaves).
+    """``split_elements`` of landed pages.
 
-    Rejects hold one row per rejected element and one per page with status 200
-    whose body is not a JSON object with a ``results`` array (reason ``bad_body``).
     The parsed elements are checkpointed to the session's checkpoint folder, so
     page bodies are parsed once although discovery, classification and
     flattening each read the elements.
     """
-    return split_elements(checkpointed(elements(pages)), bad_pages(pages))
+    return split_elements(checkpointed(parsed_elements(pages)))
 
 
 def ordered_names(groups: dict[str, list[Leaf]], preferred: list[str] | None = None) -> list[str]:
@@ -237,14 +260,14 @@ def flatten(
     groups = group_by_name(leaves)
     e = F.col(v)
     cols = []
-    names = ordered_names({**{d: [] for d in declared}, **groups}, preferred)
-    for name in names:
+    names = column_names(ordered_names({**{d: [] for d in declared}, **groups}, preferred))
+    for name, column in names.items():
         texts = [variant_leaf_text(get(e, l.path), l.kind) for l in groups.get(name, [])]
         if not texts:
             value = F.lit(None).cast("string")
         else:
             value = texts[0] if len(texts) == 1 else F.coalesce(*texts)
-        cols.append(value.alias(name))
+        cols.append(value.alias(column))
     return accepted.select(*[F.col(c) for c in keep], *cols)
 
 
@@ -254,13 +277,13 @@ def flatten_pages(
     keep: list[str] | None = None,
     declared: tuple[str, ...] = (),
 ) -> DataFrame:
-    accepted, _, _ = split_records(pages)
-    return flatten(accepted, keep or ["page_id", "position"], preferred, declared=declared)
+    accepted, _, leaves = split_records(pages)
+    return flatten(accepted, keep or ["page_id", "position"], preferred, leaves=leaves, declared=declared)
 
 
 def name_collisions(pages: DataFrame) -> DataFrame:
     """(page, position, name) for keyed object records that fill one name from two or more paths."""
-    objs = keyed_objects(elements(pages))
+    objs = keyed_objects(checkpointed(elements(pages)))
     groups = group_by_name(discover_leaves(objs))
     hits = objs.select(
         "page_id",
@@ -285,8 +308,8 @@ def present_names(v: Column, groups: dict[str, list[Leaf]]) -> Column:
 
 def schema_drift(pages: DataFrame, table_columns: list[str]) -> DataFrame:
     """Per flattened name: first sighting (time and run), runs and records holding it, and whether the table has it."""
-    accepted, _, _ = split_records(pages)
-    groups = group_by_name(discover_leaves(accepted))
+    accepted, _, leaves = split_records(pages)
+    groups = group_by_name(leaves)
     names = accepted.select("run_id", "fetched_at", F.explode(present_names(F.col("element"), groups)).alias("column_name"))
     agg = names.groupBy("column_name").agg(
         F.min(F.struct("fetched_at", "run_id")).alias("__first"),
@@ -306,11 +329,11 @@ def schema_drift(pages: DataFrame, table_columns: list[str]) -> DataFrame:
 
 def widened_schema(spark, table: DataFrame, pages: DataFrame) -> DataFrame:
     """The table's columns with their types, then every new flattened name (as string), ascending."""
-    accepted, _, _ = split_records(pages)
-    names = group_by_name(discover_leaves(accepted))
+    _, _, leaves = split_records(pages)
+    names = column_names(list(group_by_name(leaves)))
     rows = [(f.name, f.dataType.simpleString()) for f in table.schema.fields]
     have = {f.name for f in table.schema.fields}
-    rows += [(n, "string") for n in sorted(n for n in names if n not in have)]
+    rows += [(n, "string") for n in sorted(n for n in names.values() if n not in have)]
     return spark.createDataFrame(
         [(i + 1, n, t) for i, (n, t) in enumerate(rows)], "position int, column_name string, data_type string"
     )

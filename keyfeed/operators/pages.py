@@ -14,15 +14,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfeed.operators.ordered import previous_value
+from keyfeed.workspace import checkpointed
 
 PAGE_COLUMNS = ("page_id", "run_id", "skip", "page_limit", "attempt", "fetched_at")
 RETRYABLE = (429,)
+_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
+
+def page_slice():
+    """Cuts a run's pages, in the order of ``skip``, into slices of a million records."""
+    return F.floor(F.col("skip") / 1_000_000)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``__body`` (VARIANT), ``__results`` (ARRAY<VARIANT>) and ``good`` to pages with status 200."""
-    body = F.try_parse_json("body")
-    parsed = pages.where(F.col("http_status") == 200).withColumn("__body", body)
+    """Add ``__body`` (VARIANT), ``__results`` (ARRAY<VARIANT>) and ``good`` to pages with status 200.
+
+    Of a name that a JSON object repeats, the last value counts.
+    """
+    conf = pages.sparkSession.conf
+    before = conf.get(_REPEATED_NAMES, "false")
+    conf.set(_REPEATED_NAMES, "true")  # read when the plan is analysed, which is now
+    try:
+        parsed = pages.where(F.col("http_status") == 200).withColumn("__body", F.try_parse_json("body"))
+    finally:
+        conf.set(_REPEATED_NAMES, before)
     results = F.try_variant_get("__body", "$.results", "array<variant>")
     return parsed.withColumn("__results", results).withColumn("good", F.col("__results").isNotNull())
 
@@ -31,12 +46,20 @@ def good_pages(pages: DataFrame) -> DataFrame:
     return parse_pages(pages).where("good")
 
 
+def parsed_elements(pages: DataFrame) -> DataFrame:
+    """One row per element of each page with status 200: page columns, ``good``, ``position`` and ``element`` (VARIANT).
+
+    A page that isn't good, or whose results are empty, gives one row without
+    position. Written once, this serves accepted records, rejects and bad pages.
+    """
+    keep = [c for c in PAGE_COLUMNS if c in pages.columns]
+    rows = parse_pages(pages).select(*keep, "good", F.posexplode_outer("__results").alias("position", "element"))
+    return rows.withColumn("position", F.col("position").cast("int"))
+
+
 def elements(pages: DataFrame) -> DataFrame:
     """One row per element of each good page's results: page columns, ``position`` and ``element`` (VARIANT)."""
-    keep = [c for c in PAGE_COLUMNS if c in pages.columns]
-    return good_pages(pages).select(
-        *keep, F.posexplode("__results").alias("position", "element")
-    ).withColumn("position", F.col("position").cast("int"))
+    return parsed_elements(pages).where("position IS NOT NULL").drop("good")
 
 
 def element_json(element: str = "element"):
@@ -73,10 +96,10 @@ def fetch_outcomes(pages: DataFrame) -> DataFrame:
     return agg.select("run_id", "skip", "attempts", F.col("last_status").cast("int").alias("last_status"), outcome.alias("outcome"))
 
 
-def latest_good_attempts(pages: DataFrame) -> DataFrame:
-    """For each (run, skip), only its good attempt with the highest attempt number."""
+def latest_attempts(good: DataFrame) -> DataFrame:
+    """For each (run, skip), only the attempt with the highest number."""
     w = Window.partitionBy("run_id", "skip").orderBy(F.desc("attempt"), F.desc("page_id"))
-    return good_pages(pages).withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+    return good.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
 
 def sequence_gaps(pages: DataFrame) -> DataFrame:
@@ -88,13 +111,17 @@ def sequence_gaps(pages: DataFrame) -> DataFrame:
     that exist and the pages that are missing, never with an enumeration of
     every expected offset in one row.
     """
-    good = latest_good_attempts(pages).select(
+    # Only numbers go on from here; they are kept, as several branches below read them.
+    numbers = good_pages(pages).select(
+        "page_id",
         "run_id",
         "skip",
         "page_limit",
+        "attempt",
         F.try_variant_get("__body", "$.meta.results.total", "bigint").alias("__total"),
         F.size("__results").alias("__n"),
     )
+    good = latest_attempts(checkpointed(numbers))
     first = F.min_by(F.struct("__total", "page_limit"), "skip")
     per_run = (
         good.groupBy("run_id")
@@ -109,7 +136,7 @@ def sequence_gaps(pages: DataFrame) -> DataFrame:
     on_grid = good.select("run_id", "skip").join(per_run.select("run_id", "total", "page_limit"), "run_id").where(
         (F.col("page_limit") > 0) & (F.col("skip") >= 0) & (F.col("skip") < F.col("total")) & (F.col("skip") % F.col("page_limit") == 0)
     )
-    inner = previous_value(on_grid, "run_id", ["skip"], "skip", "__prev").select(
+    inner = previous_value(on_grid, "run_id", ["skip"], "skip", "__prev", page_slice()).select(
         "run_id",
         F.coalesce(F.col("__prev") + F.col("page_limit"), F.lit(0).cast("bigint")).alias("__from"),
         (F.col("skip") - F.col("page_limit")).alias("__to"),

@@ -69,14 +69,11 @@ def null_blank_profile(df: DataFrame) -> DataFrame:
             [], "column_name string, nulls bigint, empty bigint, blank bigint, na bigint, filled bigint"
         )
     v = F.col("value")
-    blank = is_blank(v)
-    return _cells(df, names).groupBy("column_name").agg(
-        F.count_if(v.isNull()).alias("nulls"),
-        F.count_if(v == "").alias("empty"),
-        F.count_if(blank).alias("blank"),
-        F.count_if(v == "N/A").alias("na"),
-        F.count_if(v.isNotNull() & (v != "") & ~blank & (v != "N/A")).alias("filled"),
-    )
+    kinds = ("nulls", "empty", "blank", "na", "filled")
+    kind = F.when(v.isNull(), "nulls").when(v == "", "empty").when(is_blank(v), "blank").when(v == "N/A", "na").otherwise("filled")
+    counted = _cells(df, names).groupBy("column_name", kind.alias("kind")).count()
+    sums = [F.sum(F.when(F.col("kind") == k, F.col("count")).otherwise(0)).alias(k) for k in kinds]
+    return counted.groupBy("column_name").agg(*sums)
 
 
 def nonblank_cells(df: DataFrame, key: str = "recall_number", n: int = 100) -> DataFrame:

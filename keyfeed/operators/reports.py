@@ -139,3 +139,20 @@ def with_iso_date(df: DataFrame, col: str, key: str = "recall_number") -> DataFr
     from keyfeed.functions import compact_date_to_iso
 
     return df.select(key, col, compact_date_to_iso(col).alias(f"{col}_iso"))
+
+
+def bar_code_recalls(df: DataFrame, codes_col: str = "product_refs_upc", key: str = "recall_number") -> DataFrame:
+    """Per product bar code: how many recalls name it, how many of these are on-going, and which they are.
+
+    ``codes_col`` is JSON array text. A bar code is a string element of exactly 12
+    digits; a code repeated within one cell counts once.
+    """
+    elements = F.try_variant_get(F.try_parse_json(codes_col), "$", "array<variant>")
+    strings = F.filter(elements, lambda e: F.schema_of_variant(e) == "STRING")
+    codes = F.array_distinct(F.transform(strings, lambda e: F.variant_get(e, "$", "string")))
+    named = df.select(key, "status", F.explode(codes).alias("upc")).where(F.col("upc").rlike(r"^[0-9]{12}\z"))
+    return named.groupBy("upc").agg(
+        F.count(F.lit(1)).alias("recalls"),
+        F.count_if(F.col("status") == "On-Going").alias("ongoing"),
+        F.array_sort(F.collect_list(key)).alias("recall_numbers"),
+    )

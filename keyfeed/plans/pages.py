@@ -11,6 +11,7 @@ from keyfeed.operators.ordered import running_sum
 from keyfeed.operators.settings import validate_settings
 from keyfeed.operators.sync import latest_report_date_by_run
 from keyfeed.sources.tables import RECALL_PAGES, RECALL_TABLE, SYNC_RUNS, read_table
+from keyfeed.workspace import checkpointed, new_job_dir, new_version, sub
 
 
 # Flattened names of the nested address object that some records send in place of
@@ -28,10 +29,17 @@ def unnest_pages(spark, root):
     return page_ops.unnest_pages(_pages(spark, root))
 
 
-def reject_bad_records(spark, root):
-    """Rejected page elements and bad pages, each with a reason."""
-    _, rejected, _ = flat_ops.split_records(_pages(spark, root))
-    return rejected
+def reject_bad_records(spark, root, job_dir: str | None = None):
+    """Rejected page elements and bad pages, each with a reason, as written to the job's quarantine.
+
+    The accepted records are written beside it, for the jobs that come next.
+    """
+    job_dir = job_dir or new_job_dir(spark, "reject_bad_records")
+    accepted, rejected, _ = flat_ops.split_records(_pages(spark, root))
+    accepted.write.parquet(new_version(sub(job_dir, "accepted")))
+    quarantine = new_version(sub(job_dir, "quarantine"))
+    rejected.write.parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 FETCH_RETRY_OUTCOMES_SQL = """
@@ -82,13 +90,15 @@ def sync_progress(spark, root):
 
 
 def progress_from_pages(pages: DataFrame) -> DataFrame:
-    accepted, _, _ = flat_ops.split_records(pages)
-    counted = page_ops.latest_good_attempts(pages).select("page_id", "run_id", "skip")
+    parsed = checkpointed(page_ops.parsed_elements(pages))
+    accepted, _, _ = flat_ops.split_elements(parsed)
+    good = parsed.where("good").select("page_id", "run_id", "skip", "attempt").distinct()
+    counted = page_ops.latest_attempts(good)
     per_page = accepted.groupBy("page_id").agg(F.count(F.lit(1)).alias("records"))
     rows = counted.join(per_page, "page_id", "left").select(
         "run_id", "skip", F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records")
     )
-    return running_sum(rows, "run_id", ["skip"], "records", "running_total")
+    return running_sum(rows, "run_id", ["skip"], "records", "running_total", page_ops.page_slice())
 
 
 def latest_report_date(spark, root):

@@ -8,11 +8,13 @@ can be stated in SQL, a reference query for DuckDB sits next to the job
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfeed.operators import conformance, profile, recalls, reports, search
-from keyfeed.sources.tables import FIELD_RULES, RECALL_TABLE, read_table, register_views
+from keyfeed.sources.tables import FIELD_RULES, PROJECT_TABLES, RECALL_TABLE, read_table, register_views
 
 
 def _table(spark: SparkSession, root: str) -> DataFrame:
@@ -227,6 +229,40 @@ def range_search(spark, root, lo: str = "20040101", hi: str = "20131231"):
     return search.range_search(_table(spark, root), lo, hi)
 
 
+FIELD_RANGE_SEARCH_SQL = """
+SELECT recall_number, 'event_id' AS field, event_id AS value FROM recall_table
+WHERE regexp_full_match(event_id, '-?[0-9]+') AND TRY_CAST(event_id AS HUGEINT) BETWEEN 48213 AND 1000050
+UNION ALL
+SELECT recall_number, 'recalling_firm', recalling_firm FROM recall_table
+WHERE recalling_firm >= 'D' AND recalling_firm <= 'Mor'
+"""
+
+
+def field_range_search(
+    spark, root, event_ids: tuple[int, int] = (48213, 1000050), firms: tuple[str, str] = ("D", "Mor")
+):
+    """Recalls whose event number or firm name lies in an inclusive range."""
+    return search.field_range_search(_table(spark, root), {"event_id": event_ids}, {"recalling_firm": firms})
+
+
+UPC_RECALL_LOOKUP_SQL = r"""
+WITH cells AS (
+  SELECT recall_number, status, product_refs_upc::JSON AS codes FROM recall_table
+  WHERE json_valid(product_refs_upc) AND json_type(product_refs_upc) = 'ARRAY'
+), named AS (
+  SELECT DISTINCT recall_number, status, e->>'$' AS upc FROM cells, unnest(codes::JSON[]) AS u(e) WHERE json_type(e) = 'VARCHAR'
+)
+SELECT upc, count(*) AS recalls, count(*) FILTER (WHERE status = 'On-Going') AS ongoing,
+       array_sort(list(recall_number)) AS recall_numbers
+FROM named WHERE regexp_full_match(upc, '[0-9]{12}') GROUP BY upc
+"""
+
+
+def upc_recall_lookup(spark, root):
+    """Per product bar code, the recalls that name it and how many are still on-going."""
+    return reports.bar_code_recalls(_table(spark, root))
+
+
 def phrase_search(spark, root, field: str = "classification", phrase: str = "Class III"):
     """Recalls whose field holds the phrase as whole words, ignoring case."""
     return search.phrase_search(_table(spark, root), field, phrase)
@@ -359,17 +395,16 @@ def field_conformance(spark, root):
 # ---- composite reports ------------------------------------------------------------
 
 def _section(name: str, df: DataFrame) -> DataFrame:
-    """One report section as rows of (section, item, JSON of the row)."""
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    return df.select(F.lit(name).alias("section"), F.to_json(F.struct(*cols)).alias("content"))
+    """One report section as rows of (section, item, JSON of the row), items numbered from 1 in the section's order."""
+    rows = df.select(F.monotonically_increasing_id().alias("__at"), F.to_json(F.struct("*")).alias("content"))
+    item = F.row_number().over(Window.orderBy("__at"))  # sections are a few rows, or one per column or cell of a sample
+    return rows.select(F.lit(name).alias("section"), item.alias("item"), "content")
 
 
 def _report(sections: list[tuple[str, DataFrame]]) -> DataFrame:
-    out = None
-    for i, (name, df) in enumerate(sections):
-        part = _section(name, df).withColumn("section_order", F.lit(i))
-        out = part if out is None else out.unionByName(part)
-    return out
+    """All sections, one below the other: (section_order, section, item, content)."""
+    parts = [_section(name, df).select(F.lit(i).alias("section_order"), "*") for i, (name, df) in enumerate(sections)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def overview_report(spark, root):
@@ -377,13 +412,13 @@ def overview_report(spark, root):
     class and status counts, newest records and the nested-reference columns.
 
     Each section is its own small aggregate; the report is their union as rows
-    of (section, content JSON, section_order).
+    of (section_order, section, item, content JSON).
     """
     t = _table(spark, root)
     sample = reports.sample_rows(t)
     return _report(
         [
-            ("tables", list_tables(spark, root)),
+            ("tables", spark.createDataFrame([(name,) for name in PROJECT_TABLES], "table_name string")),
             ("columns", profile.describe(spark, t)),
             ("record_count", reports.record_count(t)),
             ("sample", sample),

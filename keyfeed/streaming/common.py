@@ -12,7 +12,9 @@ columns: Parquet schema merging widens older batches with NULLs.
 from __future__ import annotations
 
 import os
+import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +24,8 @@ from keyfeed.workspace import new_version, sub
 
 
 TRY = "batch_try"
+#: Errors of a read from a folder where nothing has been written yet.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,18 +50,29 @@ def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
     df.write.parquet(new_version(batch_dir(out, batch_id), TRY))
 
 
-def read_batches(spark: SparkSession, out: str, schema: str | None = None) -> DataFrame:
-    """The newest attempt of every batch under ``out`` as one frame (with a ``batch`` column);
-    empty (with ``schema``) when none was written."""
+def read_batches(spark: SparkSession, out: str, schema: str | None = None, after: int = -1) -> DataFrame:
+    """The newest attempt of every batch later than ``after`` as one frame, with a ``batch`` column.
+
+    Attempts are picked from the file listing, so files of other batches stay
+    closed. Without any such batch the frame is empty, with ``schema``.
+    """
     try:
-        every = spark.read.option("mergeSchema", "true").parquet(out)
-    except Exception as err:  # no batch written yet
-        if schema is None or "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        files = spark.read.parquet(out).inputFiles()
+    except AnalysisException as err:
+        if err.getCondition() not in NOTHING_WRITTEN:
             raise
-        return spark.createDataFrame([], schema)
-    # One row per batch: small, so the semi join below is a broadcast in practice.
-    newest = every.groupBy("batch").agg(F.max(TRY).alias(TRY))
-    return every.join(newest, ["batch", TRY], "left_semi").drop(TRY)
+        files = []
+    newest: dict[int, str] = {}
+    for found in (re.search(rf"^(.*/batch=(\d+)/{TRY}=[^/]+)/", f) for f in files):
+        if found and int(found[2]) > after:
+            newest[int(found[2])] = max(found[1], newest.get(int(found[2]), ""))
+    if newest:
+        base = next(iter(newest.values())).rsplit("/", 2)[0]
+        reader = spark.read.option("mergeSchema", "true").option("basePath", base)
+        return reader.parquet(*newest.values()).drop(TRY)
+    if schema is None:
+        raise LookupError(f"no batch after {after} in {out}")
+    return spark.createDataFrame([], schema)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -80,13 +95,14 @@ def read_changes(spark: SparkSession, out: str, schema: str | None = None) -> Da
     from keyfeed.workspace import latest_version
 
     snap_dir = latest_version(spark, _compacted(out), "upto")
-    batches = read_batches(spark, out, schema)
     if snap_dir is None:
-        return batches.drop("batch")
-    upto = int(snap_dir.rsplit("=", 1)[1][1:])
+        return read_batches(spark, out, schema).drop("batch")
     snapshot = spark.read.parquet(latest_version(spark, snap_dir))
-    later = batches.where(F.col("batch") > upto).drop("batch")
-    return snapshot.unionByName(later, allowMissingColumns=True)
+    try:
+        later = read_batches(spark, out, after=int(snap_dir.rsplit("=", 1)[1][1:]))
+    except LookupError:
+        return snapshot
+    return snapshot.unionByName(later.drop("batch"), allowMissingColumns=True)
 
 
 def compact(spark: SparkSession, out: str, key: str, order: list[str], upto: int) -> None:
@@ -102,7 +118,7 @@ def compact(spark: SparkSession, out: str, key: str, order: list[str], upto: int
     done = int(snap_dir.rsplit("=", 1)[1][1:]) if snap_dir else -1
     if upto <= done:
         return
-    batches = read_batches(spark, out).where((F.col("batch") > done) & (F.col("batch") <= upto)).drop("batch")
+    batches = read_batches(spark, out, after=done).where(F.col("batch") <= upto).drop("batch")
     rows = batches
     if snap_dir is not None:
         rows = spark.read.parquet(latest_version(spark, snap_dir)).unionByName(batches, allowMissingColumns=True)

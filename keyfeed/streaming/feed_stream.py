@@ -1,12 +1,10 @@
 """Streaming over the decoded feed: latest version per key, upsert, and class counts.
 
-Latest per key is a streaming aggregation, ``max(struct(arrival order, row))``
-grouped by recall number, in update mode: the state store (checkpointed with
-the query) holds one row per key, and each micro-batch emits only the keys it
-changed, already merged with everything read before. Newness is the arrival
-order, not reading time, so a late-read older arrival never wins. There is no
-watermark: a correction may arrive any time later, and dropping it would lose
-data. For a table-sized state use the RocksDB state store provider.
+The latest version of a key is the newest by arrival order over all batches, so
+a late-read older arrival never wins and no correction is ever dropped. Batches
+write only the keys they hold; readers merge them, and every few batches the
+changes are folded into a snapshot. The class counts keep each key's class in the
+state store; for a table-sized state use the RocksDB provider.
 """
 
 from __future__ import annotations
@@ -20,17 +18,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyfeed.operators.feed import ARRIVAL_ORDER, KEY, flatten_struct_column, latest_per_key, stamp
 from keyfeed.operators.merge import upsert_newest
+from keyfeed.plans.sync import write_version
 from keyfeed.sources.tables import RECALL_FEED, RECALL_TABLE, read_table
 from keyfeed.streaming.common import compact, read_batches, read_changes, run_until_caught_up, stream_table, write_batch
 from keyfeed.workspace import new_job_dir, ship_package_by_value, sub
 
 
-def _latest_stream(feed: DataFrame) -> DataFrame:
-    payload = [c for c in feed.columns if c not in ARRIVAL_ORDER]
-    ordered = F.struct(*[F.col(c) for c in ARRIVAL_ORDER], *[F.col(c) for c in payload if c != KEY])
-    return feed.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.max(ordered).alias("latest"))
-
-
 def run_latest_per_key(
     spark: SparkSession,
     root: str,
@@ -38,22 +31,24 @@ def run_latest_per_key(
     max_files_per_trigger: int | None = None,
     compact_every: int = 10,
 ) -> None:
-    """Run (or resume) the keyed-state stream until it has read every available file.
+    """Run (or resume) the stream until it has read every available file.
+
+    Each batch writes the newest arrival of each of its keys. No state is kept
+    between batches: readers pick the newest over all of them.
 
     Every ``compact_every`` batches the committed change batches are folded
     into a snapshot, so readers never scan more than that many batch folders.
     """
     changes = sub(job_dir, "changes")
-    stream = _latest_stream(stream_table(spark, root, RECALL_FEED, max_files_per_trigger))
+    stream = stream_table(spark, root, RECALL_FEED, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch_id > 0 and batch_id % compact_every == 0:
             compact(spark, changes, KEY, list(ARRIVAL_ORDER), batch_id - 1)
-        write_batch(batch.select(KEY, "latest.*"), changes, batch_id)
+        write_batch(latest_per_key(batch), changes, batch_id)
 
     q = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", sub(job_dir, "checkpoint"))
+        stream.writeStream.option("checkpointLocation", sub(job_dir, "checkpoint"))
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
@@ -94,7 +89,8 @@ def stream_feed_upsert(
     # across batches and against the base table.
     changes = read_changes(spark, sub(job_dir, "changes")).select(*feed_columns)
     candidates = stamp(flatten_struct_column(changes), synced_at).drop("arrival_id")
-    return upsert_newest(read_table(spark, root, RECALL_TABLE), candidates, ARRIVAL_ORDER)
+    table = upsert_newest(read_table(spark, root, RECALL_TABLE), candidates, ARRIVAL_ORDER)
+    return write_version(table, sub(job_dir, "table"))
 
 
 # ---- maintained class counts ------------------------------------------------------

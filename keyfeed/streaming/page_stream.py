@@ -30,9 +30,10 @@ from keyfeed.operators.merge import upsert_newest
 from keyfeed.operators.ordered import running_sum
 from keyfeed.operators.sync import PAGE_ORDER, accepted_report_days
 from keyfeed.plans.pages import DECLARED_NAMES
+from keyfeed.plans.sync import write_version
 from keyfeed.sources.tables import RECALL_PAGES, RECALL_TABLE, SYNC_RUNS, read_table
 from keyfeed.streaming.common import batch_dir, compact, read_batches, read_changes, run_until_caught_up, stream_table, write_batch
-from keyfeed.workspace import new_job_dir, sub
+from keyfeed.workspace import checkpointed, new_job_dir, sub
 
 OUTPUTS = ("changes", "quarantine", "progress", "cursor")
 QUARANTINE_SCHEMA = "page_id bigint, run_id bigint, position int, recall_number string, reason string, batch bigint"
@@ -51,38 +52,36 @@ def _apply_batch(
     compact_every: int = 10,
     declared: tuple[str, ...] = (),
 ) -> None:
-    pages = pages.persist()
-    try:
-        accepted, rejected, _ = flat_ops.split_records(pages)
-        if "quarantine" in outputs:
-            write_batch(rejected, sub(job_dir, "quarantine"), batch_id)
-        if "changes" in outputs:
-            if batch_id > 0 and batch_id % compact_every == 0:
-                compact(spark, sub(job_dir, "changes"), KEY, list(PAGE_ORDER), batch_id - 1)
-            flat = flat_ops.flatten(accepted, list(PAGE_ORDER), preferred, declared=declared)
-            newest = latest_per_key(flat, KEY, PAGE_ORDER)
-            write_batch(newest, sub(job_dir, "changes"), batch_id)
-        if "progress" in outputs:
-            counted = page_ops.good_pages(pages).select("page_id", "run_id", "skip", "attempt")
-            per_page = accepted.groupBy("page_id").agg(F.count(F.lit(1)).alias("records"))
-            progress = counted.join(per_page, "page_id", "left").select(
-                "page_id", "run_id", "skip", "attempt", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")
-            )
-            write_batch(progress, sub(job_dir, "progress"), batch_id)
-        if "cursor" in outputs:
-            newest_day = accepted_report_days(accepted).join(runs, "run_id").groupBy("connection_id").agg(
-                F.max("report_day").alias("cursor"), F.count(F.lit(1)).alias("__n")
-            )
-            before = read_batches(spark, sub(job_dir, "cursor"), CURSOR_SCHEMA).where(F.col("batch") < batch_id)
-            merged = (
-                before.select("connection_id", "cursor")
-                .unionByName(newest_day.select("connection_id", "cursor"))
-                .groupBy("connection_id")
-                .agg(F.max("cursor").alias("cursor"))
-            )
-            write_batch(merged, sub(job_dir, "cursor"), batch_id)
-    finally:
-        pages.unpersist()
+    parsed = checkpointed(page_ops.parsed_elements(pages))
+    accepted, rejected, leaves = flat_ops.split_elements(parsed)
+    if "quarantine" in outputs:
+        write_batch(rejected, sub(job_dir, "quarantine"), batch_id)
+    if "changes" in outputs:
+        if batch_id > 0 and batch_id % compact_every == 0:
+            compact(spark, sub(job_dir, "changes"), KEY, list(PAGE_ORDER), batch_id - 1)
+        flat = flat_ops.flatten(accepted, list(PAGE_ORDER), preferred, leaves=leaves, declared=declared)
+        newest = latest_per_key(flat, KEY, PAGE_ORDER)
+        write_batch(newest, sub(job_dir, "changes"), batch_id)
+    if "progress" in outputs:
+        counted = parsed.where("good").select("page_id", "run_id", "skip", "attempt").distinct()
+        per_page = accepted.groupBy("page_id").agg(F.count(F.lit(1)).alias("records"))
+        progress = counted.join(per_page, "page_id", "left").select(
+            "page_id", "run_id", "skip", "attempt", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")
+        )
+        write_batch(progress, sub(job_dir, "progress"), batch_id)
+    if "cursor" in outputs:
+        newest_day = accepted_report_days(accepted).join(runs, "run_id").groupBy("connection_id").agg(
+            F.max("report_day").alias("cursor"), F.count(F.lit(1)).alias("__n")
+        )
+        # Every batch writes all cursors so far, so the one before holds what is needed.
+        before = read_batches(spark, sub(job_dir, "cursor"), CURSOR_SCHEMA, batch_id - 2).where(F.col("batch") < batch_id)
+        merged = (
+            before.select("connection_id", "cursor")
+            .unionByName(newest_day.select("connection_id", "cursor"))
+            .groupBy("connection_id")
+            .agg(F.max("cursor").alias("cursor"))
+        )
+        write_batch(merged, sub(job_dir, "cursor"), batch_id)
 
 
 def run_page_stream(
@@ -115,7 +114,7 @@ def synced_table(spark: SparkSession, root: str, job_dir: str, synced_at: str |
     base = read_table(spark, root, RECALL_TABLE)
     try:
         changes = read_changes(spark, sub(job_dir, "changes"))
-    except Exception:
+    except LookupError:  # no page has come yet
         return base
     return upsert_newest(base, stamp(changes, synced_at), PAGE_ORDER)
 
@@ -131,7 +130,7 @@ def sync_stream_checkpointed(
     """Streaming sync of landed pages into the recall table, resumable from its checkpoint."""
     job_dir = job_dir or new_job_dir(spark, "sync_stream_checkpointed")
     run_page_stream(spark, root, job_dir, ("changes", "quarantine", "cursor"), max_files_per_trigger, compact_every)
-    return synced_table(spark, root, job_dir, synced_at)
+    return write_version(synced_table(spark, root, job_dir, synced_at), sub(job_dir, "table"))
 
 
 def stream_rejects_quarantine(spark, root, job_dir: str | None = None, max_files_per_trigger: int | None = None):
@@ -148,7 +147,8 @@ def stream_sync_progress(spark, root, job_dir: str | None = None, max_files_per_
     rows = read_batches(spark, sub(job_dir, "progress"), PROGRESS_SCHEMA)
     w = Window.partitionBy("run_id", "skip").orderBy(F.desc("attempt"), F.desc("page_id"))
     counted = rows.withColumn("__rn", F.row_number().over(w)).where("__rn = 1")
-    return running_sum(counted.select("run_id", "skip", "records"), "run_id", ["skip"], "records", "running_total")
+    rows = counted.select("run_id", "skip", "records")
+    return running_sum(rows, "run_id", ["skip"], "records", "running_total", page_ops.page_slice())
 
 
 def stream_cursor_advance(spark, root, job_dir: str | None = None, max_files_per_trigger: int | None = None):

@@ -305,3 +305,28 @@ def test_upsert_change_summary(spark, data_dir, folder):
         want[run] = tuple(counts)
     got = {r[0]: tuple(r[1:]) for r in feed_plans.upsert_change_summary(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_recall_version_history(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    flat = feed_plans.dedupe_replayed_arrivals(spark, root).where("recall_number IS NOT NULL")
+    skip = {"arrival_id", "run_id", "page_skip", "position", "fetched_at"}
+    content = [c for c in flat.columns if c not in skip]
+    by_key = defaultdict(list)
+    for r in flat.collect():
+        place = (r["fetched_at"], r["run_id"], r["page_skip"], r["position"], r["arrival_id"])
+        by_key[r["recall_number"]].append((place, tuple(r[c] for c in content)))
+    want = []
+    for arrivals in by_key.values():
+        versions = []
+        for place, values in sorted(arrivals, key=lambda a: a[0]):
+            if versions and versions[-1][1] == values:
+                versions[-1][2] += 1
+            else:
+                versions.append([place[0], values, 1])
+        ends = [v[0] for v in versions[1:]] + [None]
+        want += [(i + 1, v[0], end, v[2], v[1]) for i, (v, end) in enumerate(zip(versions, ends))]
+    rows = feed_plans.recall_version_history(spark, root).collect()
+    got = [(r["version"], r["valid_from"], r["valid_to"], r["arrivals"], tuple(r[c] for c in content)) for r in rows]
+    assert sorted(got, key=str) == sorted(want, key=str)
