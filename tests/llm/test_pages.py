@@ -1,0 +1,80 @@
+"""Articles and archives of small web pages made up for the tests."""
+
+from __future__ import annotations
+
+import gzip
+import hashlib
+
+import pytest
+
+from keyfeed.llm import html_wrappers, warc
+
+PAGE = """<html><head><title>x</title></head><body><div class="cookie-notice">We use cookies</div>
+<header><a>Site</a><h1>Site name</h1></header><div id=menu><ul><li>a<li>b</ul></div><main><article><header><h1>Title &amp; more
+</h1><span>by X</span></header><p>One <b>two</b>\n three.<p>four&nbsp;five</p><div class="advert"><p>Buy</p></div>%s<form><input name=q>
+find</form><section id="comments"><article class=comment><p>nice</article></section></article></main><aside>side</aside>
+<footer>f</footer><script>if(a<b)document.write("<p>no</p>")</script></body></html>"""
+
+
+def articles(spark, rows):
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    return {r["page_id"]: (r["text"], r["n_chars"]) for r in html_wrappers.extract_articles(pages).collect()}
+
+
+def test_articles_without_what_surrounds_them(spark):
+    start = "Title & more\nOne two three.\nfour five"
+    rows = [
+        (1, "http://a.example/1", PAGE % "<ul><li>i1<li>i2<li>i3</ul>", "x"),
+        (2, "http://a.example/2", PAGE % "<table><tr><td>c1<td>c2</table>", "x"),
+        (3, "http://a.example/3", PAGE % "", "x"),
+        (4, "http://b.example/", "<div>Only <i>one</i> line &lt; 3 & more", None),
+        (5, None, "cut <b>off</b> here <a hre", None),
+        (6, "http://a.example/6", None, None),
+        (7, "http://a.example/7", "", None),
+    ]
+    want = {
+        1: start + "\ni1\ni2\ni3", 2: start + "\nc1\nc2", 3: start, 4: "Only one line < 3 & more", 5: "cut off here", 6: "", 7: "",
+    }
+    assert articles(spark, rows) == {i: (t, len(t)) for i, t in want.items()}
+    assert articles(spark, []) == {}
+
+
+def test_a_wrapper_has_optional_and_repeated_parts():
+    streams = [html_wrappers.fold(html_wrappers.tokens(f"<div><h2>a</h2>{'<p>b' * n}{extra}</div>")[0])[0]
+               for n, extra in ((1, ""), (4, ""), (2, "<hr>"))]
+    wrapper = html_wrappers.merge_all(" ".join(s) for s in streams)
+    assert wrapper == "<div <h2 T </h2 (? <p T )+? <hr? </div"
+    assert html_wrappers.merge_all([wrapper, " ".join(streams[0])]) == wrapper
+
+
+LARGE = "<p>" + "é\r\n\r\nWARC/1.1\r\n" * 20
+
+
+def test_archive_round_trip(spark, scratch):
+    rows = [
+        (5, "http://a.example/c?d#e", LARGE), (3, None, LARGE), (9, "http://x.example", LARGE), (7, "u", "short"), (8, "u", "short"),
+        (1, "http://q.example/", None), (None, "http://n.example/", LARGE), (3, None, LARGE),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    got = sorted(map(tuple, warc.archive_and_verify(pages, f"{scratch}/warc").collect()), key=str)
+
+    def expected(page_id, html):
+        data = (html or "").encode()
+        again = html == LARGE and page_id in (5, 9)
+        return page_id, len(data), hashlib.sha256(data).hexdigest(), "revisit" if again else "response", 3 if again else None
+
+    assert got == sorted((expected(i, h) for i, _, h in rows), key=str)
+    captures = warc.assemble_captures(warc.read_records(spark, f"{scratch}/warc"))
+    assert captures.count() == len(rows)
+    assert captures.where("request IS NULL OR response IS NULL OR metadata IS NULL").count() == 0
+    stored = captures.where("response.type = 'response' AND octet_length(response.payload) > 100").first()
+    assert bytes(stored["response"]["payload"]).decode() == LARGE
+    assert warc.archive_and_verify(pages.limit(0), f"{scratch}/none").count() == 0
+
+
+def test_damaged_archives_are_refused():
+    record = b"WARC/1.1\r\nWARC-Type: metadata\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    assert [r[-1] for r in warc.parse_archive(gzip.compress(record) + gzip.compress(record))] == [b"hello"] * 2
+    for damaged in (record[:-8], b"junk" + record, gzip.compress(record)[:-9]):
+        with pytest.raises(ValueError):
+            list(warc.parse_archive(damaged))
