@@ -87,9 +87,8 @@ class TextNet:
         self.thresholds = np.zeros(len(LANGUAGES))
 
     def responses(self, vectors: np.ndarray) -> list[np.ndarray]:
-        """Each filter at each word, by width; the gap behind the last text is made here."""
-        n = len(vectors)
-        vectors = np.concatenate([vectors, np.zeros((_GAP, SIZE), np.float32)])
+        """Each filter at each word, by width; ``vectors`` ends with a gap, which has none."""
+        n = len(vectors) - _GAP
         return [sum(vectors[k : n + k] @ part for k, part in enumerate(parts)) for parts in self.filters]
 
     def decide(self, highest: np.ndarray) -> np.ndarray:
@@ -106,6 +105,9 @@ class TextNet:
             if len(words) > len(vectors):
                 vectors = np.concatenate([vectors, self.table[words.rows(len(vectors))].sum(1)])
             found = self.responses(vectors[numbers])
+            gaps = (starts[1:, None] - np.arange(1, _GAP + 1)).ravel()
+            for response in found:
+                response[gaps] = -np.inf  # filters there would see the next text
             scores.append(self.decide(np.concatenate([np.maximum.reduceat(r, starts) for r in found], 1)))
             languages.append(_languages(words.languages()[numbers], starts))
         return np.concatenate(scores or [np.zeros(0)]), np.concatenate(languages or [np.zeros(0, int)])
@@ -151,12 +153,12 @@ def _train(net: TextNet, texts: Sequence[str], toxic: np.ndarray, epochs: int, b
         order = random.permutation(len(texts))
         for at in range(0, len(order), batch):
             chosen = order[at : at + batch]
-            numbers = np.concatenate([*(each[i] for i in chosen), np.zeros(_GAP, np.int64)])
+            numbers = np.concatenate([each[i] for i in chosen])
             ends = np.cumsum([len(each[i]) for i in chosen])
             starts = ends - [len(each[i]) for i in chosen]
             vectors = net.table[rows[numbers]].sum(1)
-            found = net.responses(vectors[:-_GAP])
-            peaks = [np.stack([r[a:b].argmax(0) + a for a, b in zip(starts, ends, strict=True)]) for r in found]
+            found = net.responses(vectors)
+            peaks = [np.stack([r[a : b - _GAP].argmax(0) + a for a, b in zip(starts, ends, strict=True)]) for r in found]
             highest = np.concatenate([np.take_along_axis(r, p, 0) for r, p in zip(found, peaks, strict=True)], 1)
             error = (1 / (1 + np.exp(-np.clip(net.decide(highest), -30, 30))) - toxic[chosen]) * weight[chosen] / len(chosen)
             error = error.astype(np.float32)
