@@ -5,15 +5,17 @@ same columns as the landed-pages table, so the page operators (parse, unnest,
 reject, flatten, sync) run on its output unchanged.
 
 Planning: one probe request reads ``meta.results.total``; the offsets
-0, L, 2L, ... below ``min(total, max_records)`` are split into partitions of
-``pages_per_partition`` pages, fetched in parallel on executors. Each
-partition throttles itself so that all partitions together stay under one
-request per ``min_interval`` seconds. Without a total (the probe failed or
-``meta`` is missing) a single partition pages until a short or empty page.
+0, L, 2L, ... below it, or below ``max_records`` where that is set, are split
+into ``parallel`` partitions, fetched side by side on executors. Each waits
+``parallel`` times ``min_interval`` seconds between pages, so that all together
+stay under one request per ``min_interval``. Without a total (the probe failed
+or ``meta`` is missing) a single partition pages until a short or empty page.
 
 Requests time out after ``timeout`` seconds. A timeout, 429 or 5xx is
 retried up to ``retries`` attempts in all, waiting ``backoff * 2**(n-1)``
-seconds; any other status ends the page at once. Every attempt is a row.
+seconds; any other status ends the page at once. Every attempt is a row. A page
+that is given up fails the read, so that no sync passes over unread records; with
+``on_failure`` set to ``land`` its attempts are rows like any other.
 The API key is sent but never landed: URLs are stored with it masked.
 """
 
@@ -65,9 +67,12 @@ class _Settings:
         self.api_key = o.get("api_key") or None
         self.search = o.get("search") or None
         self.limit = max(1, min(int(o.get("limit", MAX_PAGE)), MAX_PAGE))
-        self.max_records = int(o.get("max_records", 10_000))
+        self.max_records = int(o["max_records"]) if o.get("max_records") else None
         self.total = int(o["total"]) if o.get("total") else None
-        self.pages_per_partition = max(1, int(o.get("pages_per_partition", 10)))
+        self.parallel = max(1, int(o.get("parallel", 4)))
+        self.on_failure = o.get("on_failure", "fail")
+        if self.on_failure not in ("fail", "land"):
+            raise ValueError("option 'on_failure' is 'fail' or 'land'")
         self.timeout = float(o.get("timeout", 30))
         self.retries = max(1, int(o.get("retries", 3)))
         self.backoff = float(o.get("backoff", 1.0))
@@ -118,16 +123,15 @@ class PagedApiReader(DataSourceReader):
         total = self.s.total if self.s.total is not None else self._probe_total()
         if total is None:
             return [InputPartition((None, self.s.min_interval))]
-        n = min(total, self.s.max_records)
+        n = total if self.s.max_records is None else min(total, self.s.max_records)
         skips = list(range(0, n, self.s.limit))
-        step = self.s.pages_per_partition
-        groups = [skips[i : i + step] for i in range(0, len(skips), step)] or [[]]
+        groups = [skips[i :: self.s.parallel] for i in range(min(self.s.parallel, len(skips)))] or [[]]
         # Partitions run side by side; each waits longer so the sum stays within the rate.
         interval = self.s.min_interval * len(groups)
         return [InputPartition((g, interval)) for g in groups]
 
     def _page_limit(self, skip: int) -> int:
-        return max(0, min(self.s.limit, self.s.max_records - skip))
+        return self.s.limit if self.s.max_records is None else max(0, min(self.s.limit, self.s.max_records - skip))
 
     def read(self, partition):
         skips, interval = partition.value
@@ -136,7 +140,7 @@ class PagedApiReader(DataSourceReader):
         queue = [] if sequential else list(skips)
         while True:
             if sequential:
-                if skip >= self.s.max_records:
+                if self.s.max_records is not None and skip >= self.s.max_records:
                     return
             elif not queue:
                 return
@@ -148,11 +152,14 @@ class PagedApiReader(DataSourceReader):
             results = None
             for row, status, body in self._attempts(skip, limit):
                 yield row
+                last = status
                 if status == 200 and body:
                     try:
                         results = json.loads(body).get("results")
                     except (ValueError, AttributeError):
                         results = None
+            if last not in (200, 404) and self.s.on_failure == "fail":
+                raise RuntimeError(f"the page at offset {skip} was given up with status {last}")
             if sequential:
                 if not isinstance(results, list) or len(results) < limit:
                     return
@@ -193,12 +200,18 @@ def land(fetched, base: str):
     """Write fetched pages once as a new Parquet version under ``base`` and return the landed table.
 
     Every action on an API read would fetch again; downstream jobs read the
-    landed copy instead, which also gives each page row a ``page_id``.
+    landed copy instead, which also gives each page row a ``page_id``. Ids go on
+    from those of earlier landings under ``base``.
     """
     from pyspark.sql import functions as F
 
-    from keyfeed.workspace import new_version
+    from keyfeed.workspace import latest_version, new_version
 
+    spark = fetched.sparkSession
+    last = None
+    if latest_version(spark, base) is not None:
+        last = spark.read.parquet(base).agg(F.max("page_id")).first()[0]
     path = new_version(base)
-    fetched.withColumn("page_id", F.monotonically_increasing_id()).write.parquet(path)
-    return fetched.sparkSession.read.parquet(path)
+    page_id = F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1)
+    fetched.withColumn("page_id", page_id).write.parquet(path)
+    return spark.read.parquet(path)

@@ -45,7 +45,7 @@ def _read(spark, fmt, **options):
 
 
 def test_pages_retries_and_masking(spark, fmt):
-    rows = _read(spark, fmt, limit=10, pages_per_partition=1).collect()
+    rows = _read(spark, fmt, limit=10, parallel=3).collect()
     got = sorted((r["skip"], r["attempt"], r["http_status"]) for r in rows)
     assert got == [(0, 1, 200), (10, 1, 503), (10, 2, 503), (10, 3, 200), (20, 1, 200)]
     assert all("k3y" not in r["request_url"] and "api_key=***" in r["request_url"] for r in rows)
@@ -59,7 +59,7 @@ def test_record_cap_limits_the_pages(spark, fmt):
 
 
 def test_gives_up_after_three_attempts(spark, fmt):
-    rows = _read(spark, fmt, limit=10, search="always-busy").collect()
+    rows = _read(spark, fmt, limit=10, search="always-busy", on_failure="land").collect()
     assert sorted(r["attempt"] for r in rows if r["skip"] == 10) == [1, 2, 3]
 
 
@@ -68,7 +68,7 @@ def test_fails_at_once_on_forbidden(spark, fmt):
     assert len(rows) == 1
     rows = (
         spark.read.format(fmt).option("url", "https://api.example/recalls.json").option("api_key", "BAD")
-        .option("limit", 10).option("total", 25).option("backoff", 0).option("min_interval", 0).load().collect()
+        .option("limit", 10).option("total", 25).option("on_failure", "land").option("backoff", 0).option("min_interval", 0).load().collect()
     )
     assert {(r["attempt"], r["http_status"]) for r in rows} == {(1, 403)}
     assert all("BAD" not in r["request_url"] for r in rows)
@@ -84,3 +84,15 @@ def test_landed_pages_feed_the_page_operators(spark, fmt, scratch):
 
     landed = paged_api.land(_read(spark, fmt, limit=10), f"{scratch}/landing")
     assert unnest_pages(landed).count() == TOTAL
+
+
+def test_a_page_given_up_fails_the_read(spark, fmt):
+    with pytest.raises(Exception, match="the page at offset 10 was given up with status 503"):
+        _read(spark, fmt, limit=10, search="always-busy").collect()
+
+
+def test_page_ids_never_repeat_across_landings(spark, fmt, scratch):
+    for _ in range(2):
+        paged_api.land(_read(spark, fmt, limit=10), f"{scratch}/twice")
+    every = spark.read.parquet(f"{scratch}/twice")
+    assert every.select("page_id").distinct().count() == every.count()

@@ -155,3 +155,22 @@ def test_sequence_gaps(spark):
 def test_redaction_masks_every_key(pages):
     for r in page_ops.redact_api_keys(pages).collect():
         assert "SECRET" not in r["request_url"] and "api_key=***" in r["request_url"]
+
+
+def test_one_odd_record_spoils_nothing(spark):
+    """Repeated names, other spellings of a name, and objects that are null elsewhere."""
+    twice = '{"meta": {}, "results": [{"recall_number": "F-1", "k": "a", "k": "b"}, {"recall_number": "F-2", "Status": "x", "status": "y"}]}'
+    rows = [
+        page(1, body=twice),
+        page(2, [{"recall_number": "F-3", "r": None, "STATUS": "z"}, {"recall_number": "F-4", "r": {"x": 1}}]),
+    ]
+    pages = spark.createDataFrame(rows, SCHEMA)
+    _, rejected, _ = flat_ops.split_records(pages)
+    assert rejected.count() == 0
+    flat = flat_ops.flatten_pages(pages, ["recall_number", "status"])
+    # The preferred spelling keeps its name; the others are numbered.
+    assert flat.columns == ["page_id", "position", "recall_number", "status", "STATUS_2", "Status_3", "k", "r", "r_x"]
+    got = {r["recall_number"]: r for r in flat.collect()}
+    assert got["F-1"]["k"] == "b"
+    assert (got["F-2"]["status"], got["F-2"]["Status_3"], got["F-3"]["STATUS_2"]) == ("y", "x", "z")
+    assert (got["F-3"]["r"], got["F-4"]["r"], got["F-4"]["r_x"]) == (None, None, "1")
