@@ -196,6 +196,39 @@ def register(spark, transport=None) -> str:
     return PagedApiDataSource.name()
 
 
+def service_fetch(urls: dict[int, str], transport=http_fetch, date_field: str = "report_date", **options):
+    """A fetch function for ``sync_service``: asks each endpoint, page after page, for records since a date.
+
+    ``urls`` gives the address of each endpoint id; ``options`` are those of the data
+    source. Endpoints are asked side by side by up to ``parallel`` tasks.
+    """
+
+    def settings(endpoint: int, from_date: str | None) -> _Settings:
+        search = f"{date_field}:[{from_date} TO 99991231]" if from_date else ""
+        return _Settings({**options, "url": urls[endpoint], "search": search, "run_id": endpoint, "on_failure": "land"})
+
+    def pages(batches):
+        import pandas as pd
+
+        columns = ["endpoint_id", "request_url", "skip", "page_limit", "attempt", "fetched_at", "http_status", "body"]
+        for batch in batches:
+            for endpoint, from_date in batch[["endpoint_id", "from_date"]].itertuples(index=False):
+                s = settings(endpoint, from_date)
+                one_by_one = InputPartition((None, s.min_interval * s.parallel))
+                for row in PagedApiReader(s, transport).read(one_by_one):
+                    yield pd.DataFrame([row], columns=columns).astype({"http_status": "Int32"})
+
+    def fetch(requests):
+        from keyfeed.workspace import ship_package
+
+        ship_package(requests.sparkSession)
+        parallel = _Settings({**options, "url": "-"}).parallel
+        schema = LANDED_SCHEMA.replace("run_id", "endpoint_id")
+        return requests.repartition(parallel, "endpoint_id").mapInPandas(pages, schema)
+
+    return fetch
+
+
 def land(fetched, base: str):
     """Write fetched pages once as a new Parquet version under ``base`` and return the landed table.
 

@@ -96,3 +96,35 @@ def test_page_ids_never_repeat_across_landings(spark, fmt, scratch):
         paged_api.land(_read(spark, fmt, limit=10), f"{scratch}/twice")
     every = spark.read.parquet(f"{scratch}/twice")
     assert every.select("page_id").distinct().count() == every.count()
+
+
+def test_service_sync_carries_on_from_its_cursor(spark, scratch):
+    """A made-up service of two endpoints: one grows between syncs, one fails on its second page."""
+    from keyfeed.plans.api_sync import sync_service
+
+    def service(grown):
+        def answer(url, timeout, run_id=None, skip=None, attempt=1, **_):
+            query = dict(p.split("=", 1) for p in url.split("?", 1)[1].split("&"))
+            if run_id == 2 and skip == 10:
+                return 503, "busy"
+            records = [{"recall_number": f"F-{i}", "report_date": f"202501{i + 1:02d}"} for i in range(12)]
+            if grown:
+                records.append({"recall_number": "F-3", "report_date": "20250301", "status": "new"})
+            since = query.get("search", "")[len("report_date:["):][:8]
+            found = [r for r in records if r["report_date"] >= since]
+            return 200, json.dumps({"meta": {}, "results": found[skip : skip + 10]})
+
+        return answer
+
+    endpoints = spark.createDataFrame([(1,), (2,)], "endpoint_id long")
+    urls = {1: "https://one.example/recalls", 2: "https://two.example/recalls"}
+    for grown in (False, True):
+        fetch = paged_api.service_fetch(urls, service(grown), limit=10, backoff=0, min_interval=0)
+        table = sync_service(spark, endpoints, fetch, f"{scratch}/service", ("status",))
+    got = {(r["endpoint_id"], r["recall_number"]): (r["report_date"], r["status"]) for r in table.collect()}
+    assert len(got) == 12 + 10
+    assert got[1, "F-3"] == ("20250301", "new") and got[1, "F-4"] == ("20250105", None)
+    asked = spark.read.parquet(f"{scratch}/service/landed").select("endpoint_id", "request_url").distinct().collect()
+    dated = {r["endpoint_id"] for r in asked if "report_date" in r["request_url"]}
+    assert dated == {1}  # the endpoint with a failed page kept having no cursor
+    assert {r["endpoint_id"] for r in spark.read.parquet(f"{scratch}/service/failed").collect()} == {2}
