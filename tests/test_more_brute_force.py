@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from keyfeed.plans import feed as feed_plans
 from keyfeed.plans import pages as page_plans
@@ -195,3 +196,27 @@ def test_latest_report_date(spark, data_dir, folder):
     want = {run: (d.isoformat() + "T00:00:00Z" if d else None) for run, d in best.items()}
     got = {r[0]: r[1] for r in page_plans.latest_report_date(spark, root).collect()}
     assert got == want
+
+
+def test_composite_reports_hold_their_parts_in_order(spark, data_dir):
+    """Each section lists the rows of the report it stands for, numbered in its order."""
+    root = f"{data_dir}/sf0.01"
+    parts = {
+        reports.overview_report: {
+            "columns": reports.describe_table, "record_count": reports.record_count, "by_status": reports.count_by_status,
+            "by_classification": reports.count_by_classification, "recent_records": reports.recent_records,
+            "prefixed_columns": reports.prefix_columns, "sample": reports.sample_records,
+        },
+        reports.breakdown_report: {
+            "top_states": reports.top_states, "by_year": reports.count_by_year, "by_product_type": reports.count_by_product_type,
+            "by_initiator": reports.count_by_initiator, "recent_descriptions": reports.recent_descriptions,
+        },
+    }
+    for report, sections in parts.items():
+        found = {}
+        for r in report(spark, root).orderBy("section_order", "item").collect():
+            found.setdefault(r["section"], []).append((r["item"], r["content"]))
+        assert sections.keys() <= found.keys()
+        for name, job in sections.items():
+            want = job(spark, root).select(F.to_json(F.struct("*"))).collect()
+            assert found[name] == [(i + 1, r[0]) for i, r in enumerate(want)], name
