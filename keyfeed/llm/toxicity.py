@@ -241,11 +241,15 @@ def fit_toxicity(
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, schema=pa.schema([("text", pa.string()), ("toxic", pa.int32())]))
         net = _fit(table["text"].to_pylist(), table["toxic"].to_numpy(), epochs)
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(net)])], names=["net"])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(vars(net))])], names=["net"])
 
     ordered = sample.repartition(1).sortWithinPartitions("order", "id", "text").select("text", "toxic")
     found = ordered.mapInArrow(train, "net binary").first()
-    return pickle.loads(found["net"]) if found else _fit([], np.array([], np.int32), 0)
+    if not found:
+        return _fit([], np.array([], np.int32), 0)
+    net = TextNet()
+    vars(net).update(pickle.loads(found["net"]))
+    return net
 
 
 def toxicity(net: TextNet):
