@@ -110,6 +110,12 @@ def ship_package(spark: SparkSession) -> None:
     import tempfile
     import zipfile
 
+    import keyfeed
+    from pyspark import cloudpickle
+
+    if keyfeed.__name__ in cloudpickle.list_registry_pickle_by_value():
+        # Executors import the package from now on; copies of its classes would differ from those.
+        cloudpickle.unregister_pickle_by_value(keyfeed)
     context = spark.sparkContext
     if context.applicationId in _shipped:
         return
