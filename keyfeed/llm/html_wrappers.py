@@ -35,14 +35,17 @@ _MARKUP = re.compile(
 #: A tag that the end of the page cuts off.
 _CUT_SHORT = re.compile(r"<[a-z/!][^<>]*\Z", re.IGNORECASE)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
-# Words in class names, ids and roles of what surrounds an article.
-_AROUND = re.compile(
-    r"(?<![a-z])(?:nav|navigation|navbar|menu|header|masthead|footer|sidebar|aside|ads?|adverts?|advertisement|advertising|"
-    r"banner|promo|sponsor|sponsored|cookies?|consent|notice|notices|alert|popup|modal|comments?|respond|replies|disqus|"
-    r"breadcrumbs?|pagination|pager|share|sharing|social|related|recommended|widget|newsletter|subscribe|login|signup|"
-    r"search|toolbar|contentinfo|complementary|dialog)(?![a-z])",
-    re.IGNORECASE,
+#: Whole class names, ids and roles of what surrounds an article.
+_AROUND = frozenset(
+    "nav navigation navbar main-nav site-nav nav-menu menu main-menu header site-header page-header masthead footer site-footer "
+    "page-footer sidebar side-bar left-sidebar right-sidebar aside ad ads ad-slot ad-banner advert adverts advertisement advertising "
+    "banner promo sponsor sponsored cookie cookies cookie-notice cookie-banner cookie-bar cookie-consent consent notice notices alert "
+    "popup modal comment comments comment-list comments-area respond replies disqus disqus_thread breadcrumb breadcrumbs pagination "
+    "pager share sharing share-buttons social social-links social-share related related-posts related-articles recommended widget "
+    "newsletter newsletter-signup subscribe login signup search search-form search-box toolbar contentinfo complementary dialog".split()
 )
+#: Elements that hold a page or an article, and headings: their names say what a page is about, not that it ends there.
+_NEVER_AROUND = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 #: Elements that surround articles or take input.
 _APART = frozenset("nav header footer aside form menu button label fieldset dialog option datalist head object audio video canvas".split())
 _MAIN = frozenset(("article", "main"))
@@ -55,11 +58,17 @@ _INLINE = frozenset(
 _OPEN = frozenset("p li dt dd td th tr thead tbody tfoot hr meta link base input col source track param area embed".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT = "T"
+#: Where a slot lies: in an article or main element, outside of these, or in an element whose class, id or role sets it apart.
+IN_ARTICLE, OUTSIDE, NAMED_AROUND = 3, 2, 1
 #: Wrappers of all hosts are sent to every executor up to this size; beyond it they are joined.
 BROADCAST_BYTES = 32 << 20
 _LONGEST_GROUP = 40
 
 
+def _stands_around(attributes: str) -> bool:
+    return any(not _AROUND.isdisjoint(m[1].strip("\"'").lower().split()) for m in _NAMED.finditer(attributes))
+
+
 def tokens(page: str) -> tuple[list[str], list[str]]:
     """The tags and texts of a page: its tokens, and the text of each TEXT token.
 
@@ -82,7 +91,7 @@ def tokens(page: str) -> tuple[list[str], list[str]]:
         line.append(page[done : tag.start()])
         done = tag.end()
         name = (tag["name"] or "").lower()
-        around = not tag["end"] and tag["more"] and any(_AROUND.search(m[1]) for m in _NAMED.finditer(tag["more"]))
+        around = not tag["end"] and tag["more"] and name not in _NEVER_AROUND and _stands_around(tag["more"])
         if not name or name in _INLINE and not around:
             if name in ("br", "img") or tag["raw"]:
                 line.append(" ")
@@ -153,12 +162,12 @@ def merge_all(wrappers: Iterable[str]) -> str:
 
 
 @lru_cache(maxsize=10_000)
-def article_slots(wrapper: str) -> dict[int, bool]:
-    """The places of slots that aren't set apart from articles, and whether each lies in an article or main element.
+def article_slots(wrapper: str) -> dict[int, int]:
+    """The places of slots that can hold an article, and how likely they do: ``IN_ARTICLE``, ``OUTSIDE`` or ``NAMED_AROUND``.
 
     In a header, only headings count, and only inside an article.
     """
-    slots: dict[int, bool] = {}
+    slots: dict[int, int] = {}
     path: list[str] = []
     last = ""
     for place, token in enumerate(_same(wrapper.split())):
@@ -166,8 +175,9 @@ def article_slots(wrapper: str) -> dict[int, bool]:
             names = {name.strip("<!") for name in path}
             apart = names & _APART
             heading = apart == {"header"} and names & _MAIN and names & _HEADINGS
-            if (not apart or heading) and not any(name.endswith("!") for name in (*path, last)):
-                slots[place] = bool(names & _MAIN)
+            if not apart or heading:
+                named = any(name.endswith("!") for name in (*path, last))
+                slots[place] = NAMED_AROUND if named else IN_ARTICLE if names & _MAIN else OUTSIDE
         elif token.startswith("</"):
             name = token[2:]
             opened = [i for i, other in enumerate(path) if other.strip("<!") == name]
@@ -193,7 +203,7 @@ def main_text(page: str, wrapper: str) -> str:
     """The article of a page, its blocks on lines of their own.
 
     Slots in the wrapper's article are taken; if the page has none there, all that
-    isn't set apart. Pages that the wrapper doesn't cover are judged by themselves.
+    isn't set apart; and if all is set apart by class names, what they set apart. Pages that the wrapper doesn't cover are judged by themselves.
     """
     stream, texts = tokens(page)
     folded, places = fold(stream)
@@ -203,8 +213,8 @@ def main_text(page: str, wrapper: str) -> str:
         wrapper, where = own, {place: place for place in places}
     slots = article_slots(wrapper)
     kept = [(text, slots[where[place]]) for text, place in zip(texts, places, strict=True) if where[place] in slots]
-    inside = any(main for _, main in kept)
-    return "\n".join(text for text, main in kept if main or not inside)
+    best = max((rank for _, rank in kept), default=0)
+    return "\n".join(text for text, rank in kept if rank == best)
 
 
 def _host(url_col: str):

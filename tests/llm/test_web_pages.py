@@ -39,6 +39,17 @@ def test_articles_without_what_surrounds_them(spark):
     assert articles(spark, []) == {}
 
 
+def test_names_that_only_contain_a_listed_word_drop_nothing():
+    pages = {
+        '<body class="has-sidebar search"><p>one</p></body>': "one",
+        '<article class="related-post share"><h2 id="related-work">Work</h2><p>one</p></article>': "Work\none",
+        '<div class="post"><h2 id="search">Search</h2><p>one</p><div class="wide Sidebar">side</div></div>': "Search\none",
+        '<div class="social-history"><p>one</p></div><div class="social">links</div>': "one",
+        '<div class="social"><p>all there is</p></div><nav>menu</nav>': "all there is",
+    }
+    assert {page: html_wrappers.main_text(page, "") for page in pages} == pages
+
+
 def test_a_wrapper_has_optional_and_repeated_parts():
     streams = [html_wrappers.fold(html_wrappers.tokens(f"<div><h2>a</h2>{'<p>b' * n}{extra}</div>")[0])[0]
                for n, extra in ((1, ""), (4, ""), (2, "<hr>"))]
