@@ -3,8 +3,11 @@
 Pages of a host mostly come from one template. A wrapper is a regular expression
 without alternatives that all of them match: tags in order, slots for text, groups
 that repeat, and parts that only some pages have. It is made by aligning one token
-stream after the other with what is known so far. Which slots hold the article is
-then decided once per host, on the wrapper.
+stream after the other with what is known so far. Strings that most pages of a host
+have behind the same tag belong to the template: they stand in the wrapper as they
+are, and only texts that differ fall into slots. Which slots hold the article is then
+decided once per host, on the wrapper. Inside article and main elements the template's
+strings count too, as headings that all articles share are part of them.
 
 Hosts differ widely in size, so streams are aligned first within each task, then
 in shares of what the tasks found, and at last per host.
@@ -14,9 +17,10 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -58,8 +62,10 @@ _INLINE = frozenset(
 _OPEN = frozenset("p li dt dd td th tr thead tbody tfoot hr meta link base input col source track param area embed".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT = "T"
-#: Where a slot lies: in an article or main element, outside of these, or in an element whose class, id or role sets it apart.
-IN_ARTICLE, OUTSIDE, NAMED_AROUND = 3, 2, 1
+#: Starts the token of a string that belongs to the template; its hash follows.
+FIXED = "="
+#: Where a text lies: in an article or main element, outside of these, in an element whose class, id or role sets it apart, or in the template.
+IN_ARTICLE, OUTSIDE, NAMED_AROUND, IN_TEMPLATE = 4, 3, 2, 1
 #: Wrappers of all hosts are sent to every executor up to this size; beyond it they are joined.
 BROADCAST_BYTES = 32 << 20
 _LONGEST_GROUP = 40
@@ -106,13 +112,27 @@ def tokens(page: str) -> tuple[list[str], list[str]]:
     return found, texts
 
 
+def string_tokens(stream: Sequence[str], texts: Sequence[str]) -> list[str]:
+    """For each text of a page, the token it has if it belongs to the template: a hash of the tag before it and the text."""
+    before = (stream[i - 1] if i else "" for i, token in enumerate(stream) if token == TEXT)
+    return [FIXED + blake2b(f"{tag} {text}".encode(errors="replace"), digest_size=8).hexdigest() for tag, text in zip(before, texts, strict=True)]
+
+
+def with_template(stream: Sequence[str], texts: Sequence[str], template: Container[str]) -> list[str]:
+    """The tokens of a page, with those texts that belong to the template as tokens of their own."""
+    if not template:
+        return list(stream)
+    strings = iter(string_tokens(stream, texts))
+    return [token if token != TEXT else string if (string := next(strings)) in template else TEXT for token in stream]
+
+
 def fold(stream: Sequence[str]) -> tuple[list[str], list[int]]:
-    """A token stream with repeated groups written once, as ``( ... )+``, and where each TEXT token went."""
+    """A token stream with repeated groups written once, as ``( ... )+``, and where each text went."""
     out: list[str] = []
     places: list[int] = []
     groups: set[tuple[int, int]] = set()
     for token in stream:
-        if token == TEXT:
+        if token[0] in (TEXT, FIXED):
             places.append(len(out))
         out.append(token)
         for size in range(1, min(_LONGEST_GROUP, len(out) // 2) + 1):
@@ -163,7 +183,7 @@ def merge_all(wrappers: Iterable[str]) -> str:
 
 @lru_cache(maxsize=10_000)
 def article_slots(wrapper: str) -> dict[int, int]:
-    """The places of slots that can hold an article, and how likely they do: ``IN_ARTICLE``, ``OUTSIDE`` or ``NAMED_AROUND``.
+    """The places of texts that can belong to an article, and where they lie, the likeliest with the highest number.
 
     In a header, only headings count, and only inside an article.
     """
@@ -171,13 +191,14 @@ def article_slots(wrapper: str) -> dict[int, int]:
     path: list[str] = []
     last = ""
     for place, token in enumerate(_same(wrapper.split())):
-        if token == TEXT:
+        if token[0] in (TEXT, FIXED):
             names = {name.strip("<!") for name in path}
             apart = names & _APART
             heading = apart == {"header"} and names & _MAIN and names & _HEADINGS
             if not apart or heading:
                 named = any(name.endswith("!") for name in (*path, last))
-                slots[place] = NAMED_AROUND if named else IN_ARTICLE if names & _MAIN else OUTSIDE
+                other = IN_TEMPLATE if token != TEXT else NAMED_AROUND if named else OUTSIDE
+                slots[place] = IN_ARTICLE if names & _MAIN and not named else other
         elif token.startswith("</"):
             name = token[2:]
             opened = [i for i, other in enumerate(path) if other.strip("<!") == name]
@@ -199,14 +220,20 @@ def _matched(wrapper: str, stream: str) -> dict[int, int]:
     return {b + i: a + i for a, b, size in matcher.get_matching_blocks() for i in range(size)}
 
 
+@lru_cache(maxsize=10_000)
+def _template(wrapper: str) -> frozenset[str]:
+    return frozenset(token for token in _same(wrapper.split()) if token[0] == FIXED)
+
+
 def main_text(page: str, wrapper: str) -> str:
     """The article of a page, its blocks on lines of their own.
 
-    Slots in the wrapper's article are taken; if the page has none there, all that
-    isn't set apart; and if all is set apart by class names, what they set apart. Pages that the wrapper doesn't cover are judged by themselves.
+    Texts in the wrapper's article are taken; if the page has none there, all that
+    isn't set apart and differs between pages. If nothing does, what class names set
+    apart is taken, and at last the template's own strings. Pages that the wrapper doesn't cover are judged by themselves.
     """
     stream, texts = tokens(page)
-    folded, places = fold(stream)
+    folded, places = fold(with_template(stream, texts, _template(wrapper)))
     own = " ".join(folded)
     where = _matched(wrapper, own)
     if not all(place in where for place in places):
@@ -221,6 +248,41 @@ def _host(url_col: str):
     return F.coalesce(F.lower(F.regexp_extract(url_col, r"^\w+://([^/?#]+)", 1)), F.lit(""))
 
 
+def template_strings(pages: DataFrame) -> DataFrame:
+    """The strings of every host's template: ``host`` and ``template``, their tokens between spaces.
+
+    They are on more than two thirds of the host's pages and on two at least. Equal
+    pages count once. ``pages`` has the columns ``host`` and ``html``.
+    """
+
+    def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
+                found, texts = tokens(page or "")
+                if texts:
+                    own = string_tokens(found, texts)
+                    same = int.from_bytes(blake2b(" ".join(own).encode(), digest_size=8).digest(), "big", signed=True)
+                    # The row without a string counts the page itself.
+                    rows += ((host, string, same) for string in {"", *own})
+            columns = zip(*rows) if rows else ([], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()), strict=True)], names=["host", "string", "page"])
+
+    found = pages.mapInArrow(strings, "host string, string string, page bigint").distinct()
+    counted = checkpointed(found.groupBy("host", "string").agg(F.count("*").alias("n")).where("n > 1"))
+    total = counted.where("string = ''").select("host", F.col("n").alias("pages"))
+    common = counted.where("string != ''").join(total, "host").where("3 * n > 2 * pages")
+    return common.groupBy("host").agg(F.array_join(F.sort_array(F.collect_list("string")), " ").alias("template"))
+
+
+def _with_hosts(pages: DataFrame, known: DataFrame) -> DataFrame:
+    """Pages with what is known of their hosts, by the column ``host``; ``known`` has one string per host."""
+    known = checkpointed(known)
+    _, value = known.columns
+    size = known.agg(F.sum(F.octet_length("host") + F.octet_length(value) + 40)).first()[0] or 0
+    return pages.join(F.broadcast(known) if size <= BROADCAST_BYTES else known, "host", "left")
+
+
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html", shares: int = 64) -> DataFrame:
     """The wrapper of every host, from all its pages: ``host`` and ``wrapper``."""
     ship_package(pages.sparkSession)
@@ -228,9 +290,9 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
     def streams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, set[str]] = {}
         for batch in batches:
-            for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
+            for host, page, template in zip(*(batch[c].to_pylist() for c in ("host", "html", "template")), strict=True):
                 known = found.setdefault(host, set())
-                known.add(" ".join(fold(tokens(page or "")[0])[0]))
+                known.add(" ".join(fold(with_template(*tokens(page or ""), _template(template or "")))[0]))
                 if len(known) > 200:
                     found[host] = {merge_all(known)}
         rows = [(host, merge_all(known)) for host, known in found.items()]
@@ -240,7 +302,8 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
     def merged(wrappers: pa.Array) -> pa.Array:
         return pa.array(map(merge_all, wrappers.to_pylist()), pa.string())
 
-    found = pages.select(_host(url_col).alias("host"), F.col(html_col).alias("html")).mapInArrow(streams, "host string, wrapper string")
+    pages = pages.select(_host(url_col).alias("host"), F.col(html_col).alias("html"))
+    found = _with_hosts(pages, template_strings(pages)).mapInArrow(streams, "host string, wrapper string")
     for parts in (shares, 1):
         found = found.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(parts)).alias("share"))
         found = found.agg(F.collect_set("wrapper").alias("wrappers")).select("host", merged("wrappers").alias("wrapper"))
@@ -252,16 +315,11 @@ def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "
 
     Pages without a URL share one wrapper. NULL and empty pages have an empty text.
     """
-    wrappers = checkpointed(infer_wrappers(pages, url_col, html_col)).toDF("_host", "_wrapper")
-    size = wrappers.agg(F.sum(F.octet_length("_host") + F.octet_length("_wrapper") + 40)).first()[0] or 0
-    if size <= BROADCAST_BYTES:
-        wrappers = F.broadcast(wrappers)
-
     @arrow_function("string")
     def texts(html_: pa.Array, wrapper: pa.Array) -> pa.Array:
         rows = zip(html_.to_pylist(), wrapper.to_pylist(), strict=True)
         return pa.array([main_text(page or "", known or "") for page, known in rows], pa.string())
 
-    page = pages.select(F.col(id_col), F.col(url_col), F.col(html_col).alias("_html"), _host(url_col).alias("_host"))
-    page = page.join(wrappers, "_host", "left")
-    return page.select(id_col, url_col, texts("_html", "_wrapper").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    page = pages.select(F.struct(id_col, url_col).alias("page"), F.col(html_col).alias("html"), _host(url_col).alias("host"))
+    page = _with_hosts(page, infer_wrappers(pages, url_col, html_col))
+    return page.select(F.col("page")[id_col].alias(id_col), F.col("page")[url_col].alias(url_col), texts("html", "wrapper").alias("text")).withColumn("n_chars", F.length("text").cast("long"))

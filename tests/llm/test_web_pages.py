@@ -50,6 +50,20 @@ def test_names_that_only_contain_a_listed_word_drop_nothing():
     assert {page: html_wrappers.main_text(page, "") for page in pages} == pages
 
 
+def test_strings_on_all_pages_of_a_host_are_no_article(spark):
+    around = "<div><ul><li>Home<li>Contact</ul></div><div>We count visits</div><div>%s</div><div>© A. Nyone</div>"
+    bodies = {
+        1: ("<h1>Contact</h1><p>Write to us.", "Contact\nWrite to us."),
+        2: ("<h1>Soup</h1><p>Boil water.<p>Add salt.<ul><li>water<li>salt</ul>", "Soup\nBoil water.\nAdd salt.\nwater\nsalt"),
+        3: ("Only a line", "Only a line"),
+        4: ("<h2>Bread</h2><table><tr><td>flour<td>500 g</table>", "Bread\nflour\n500 g"),
+    }
+    rows = [(i, f"http://plain.example/{i}", around % body, None) for i, (body, _) in bodies.items()]
+    rows += [(i, f"http://copies.example/{i}", "<div>Same</div><div>on both</div>", None) for i in (8, 9)]
+    want = {i: text for i, (_, text) in bodies.items()} | dict.fromkeys((8, 9), "Same\non both")
+    assert {i: text for i, (text, _) in articles(spark, rows).items()} == want
+
+
 def test_a_wrapper_has_optional_and_repeated_parts():
     streams = [html_wrappers.fold(html_wrappers.tokens(f"<div><h2>a</h2>{'<p>b' * n}{extra}</div>")[0])[0]
                for n, extra in ((1, ""), (4, ""), (2, "<hr>"))]
