@@ -108,13 +108,6 @@ _DISGUISE = re.compile(
     r"|(?P<hidden>[\u00ad\u200b-\u200d\u2060\ufeff]+)",
     re.IGNORECASE,
 )
-#: The blocks of the characters in ``_letters``.
-_OTHER_SCRIPT = re.compile("[\u0370-\u052f\uff01-\uff5e\U0001d400-\U0001d7ff]")
-#: What a text with a disguised identifier has at least, if all its letters are what they seem.
-_SUSPECT = re.compile(
-    rf"\bdot\b|[\[({{<]\s*(?:at|@|\.)\s*[\])}}>]|\b(?:{_DIGIT})[\s-](?:{_DIGIT})[\s-](?:{_DIGIT})\b|[\u00ad\u200b-\u200d\u2060\ufeff]",
-    re.IGNORECASE,
-)
 
 
 def normalise(text: str) -> tuple[str, list[tuple[int, int, int]]]:
@@ -143,9 +136,9 @@ def normalise(text: str) -> tuple[str, list[tuple[int, int, int]]]:
 
 def disguised_spans(text: str) -> list[Span]:
     """Identifiers that show only in the normalised text, in places of the original."""
-    if not (_SUSPECT.search(text) or not text.isascii() and _OTHER_SCRIPT.search(text)):
-        return []
     copy, parts = normalise(text)
+    if copy == text:
+        return []
     places = [part[0] for part in parts]
 
     def source(place: int, last: bool) -> int:

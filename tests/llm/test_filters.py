@@ -130,6 +130,8 @@ def test_disguised_identifiers_are_found_in_place():
         "call plus one five five five 0 1 2 3 4 5 6 7": "plus one five five five 0 1 2 3 4 5 6 7",
         "card four one one one 1111 1111 one one one one ok": "four one one one 1111 1111 one one one one",
         "jоhn@exаmple.com in other letters": "jоhn@exаmple.com",
+        "call plus 1 555 010 9999": "plus 1 555 010 9999",
+        "host 192.168.one.20 is up": "192.168.one.20",
         "joe@exa​mple.com": "joe@exa​mple.com",
     }
     for text, hidden in texts.items():
@@ -139,6 +141,19 @@ def test_disguised_identifiers_are_found_in_place():
     assert pii.find_spans("A look at example.com and the dot on it, one two three.") == ([], [])
 
 
+def test_spans_do_not_depend_on_the_rest_of_the_text():
+    # Pieces of invented addresses and numbers, put together at random.
+    parts = ["ann", "@", " at ", "mail", ".", " dot ", "com", "plus ", "+", "1", "one", "two ", "555", " ", "-", "192.168.", "(at)", "[.]", "\u200b"]
+    pick = random.Random(8)
+    found = 0
+    for _ in range(20_000):
+        text = "".join(pick.choice(parts) for _ in range(pick.randint(4, 16)))
+        spans = pii.find_spans(text)
+        assert spans == pii.find_spans(f"{text}\n;\nЖ α, a dot.")
+        found += len(spans[1]) > len(spans[0])
+    assert found > 100
+
+
 def test_personal_data_table(spark):
     docs = spark.createDataFrame([(1, "a@b.co +1 555 010 9999"), (2, None)], "doc_id long, text string")
     one, two = pii.find_personal_data(docs).orderBy("doc_id").collect()
