@@ -152,9 +152,18 @@ def disguised_spans(text: str) -> list[Span]:
 
 
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
-    """Plain spans, and all spans: the plain ones and those disguised ones that overlap none of them."""
+    """Plain spans, and all spans: the plain ones and those disguised ones that aren't wholly inside a plain one of their kind.
+
+    A disguised identifier can overlap a plain one that is only a part of it.
+    """
     plain = plain_spans(text)
-    added = [s for s in disguised_spans(text) if all(s[1] <= a or b <= s[0] for a, b, _ in plain)]
+    known = {kind: [(a, b) for a, b, other in plain if other == kind] for kind in KINDS}
+
+    def covered(start: int, end: int, kind: str) -> bool:
+        before = bisect_right(known[kind], start, key=lambda s: s[0])  # spans of a kind don't overlap
+        return before > 0 and end <= known[kind][before - 1][1]
+
+    added = [s for s in disguised_spans(text) if not covered(*s)]
     return plain, sorted(plain + added, key=lambda s: (s[0], KINDS.index(s[2]))) if added else plain
 
 

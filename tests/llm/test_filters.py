@@ -141,6 +141,18 @@ def test_disguised_identifiers_are_found_in_place():
     assert pii.find_spans("A look at example.com and the dot on it, one two three.") == ([], [])
 
 
+def test_a_plain_part_does_not_hide_the_whole_identifier():
+    # All addresses are made up for the test; the first has a Cyrillic o.
+    for text, whole in {
+        "to jоhn@example.com now": "jоhn@example.com",
+        "to ann@mail.example dot com now": "ann@mail.example dot com",
+    }.items():
+        plain, spans = pii.find_spans(text)
+        assert len(plain) == 1 and plain[0] in spans
+        assert whole in [text[a:b] for a, b, _ in spans]
+        assert pii.mask(text) == "to [EMAIL] now"
+
+
 def test_spans_do_not_depend_on_the_rest_of_the_text():
     # Pieces of invented addresses and numbers, put together at random.
     parts = ["ann", "@", " at ", "mail", ".", " dot ", "com", "plus ", "+", "1", "one", "two ", "555", " ", "-", "192.168.", "(at)", "[.]", "\u200b"]
