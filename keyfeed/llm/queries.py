@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from keyfeed.llm import (
     byte_bpe,
+    fill_in_middle,
     html_wrappers,
+    language_model,
     lz_fingerprint,
     packing,
     pii,
@@ -76,9 +78,9 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     return pii.find_personal_data(read_table(spark, root, "documents"))
 
 
-def _held_out(doc_id: str = "doc_id") -> Column:
-    """A fifth of the documents, chosen by id, that no classifier learns from."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+def _held_out(part: int = 0) -> Column:
+    """One of five parts of the documents, chosen by id, that a model doesn't learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == part
 
 
 def toxicity_model(spark: SparkSession, root: str, docs: DataFrame) -> toxicity.TextNet:
@@ -101,3 +103,18 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """Every page's main text."""
     return html_wrappers.extract_articles(read_table(spark, root, "pages"))
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likelihood under a language model of the corpus, and whether it was held out from that."""
+    docs = read_table(spark, root, "documents")
+    unseen = F.coalesce(_held_out(1), F.lit(False))
+    model = language_model.fit_language_model(docs.where(~unseen), new_job_dir(spark, "language_model"))
+    return language_model.score_texts(docs, model, "doc_id", "text", unseen.alias("held_out"))
+
+
+def middles_to_fill_in(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and restored: digests of both."""
+    moved = fill_in_middle.fill_in_middle(read_table(spark, root, "documents"))
+    texts = {"output_sha256": F.col("output"), "restored_sha256": fill_in_middle.restored("output", "form")}
+    return moved.withColumns({name: F.sha2(text, 256) for name, text in texts.items()}).drop("output")
