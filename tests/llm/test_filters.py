@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -141,6 +142,35 @@ def test_disguised_identifiers_are_found_in_place():
     assert pii.find_spans("A look at example.com and the dot on it, one two three.") == ([], [])
 
 
+def test_disguises_of_every_sign_and_letter():
+    # Invented addresses and numbers, each sign and character disguised at random; the whole stretch is known.
+    pick = random.Random(6)
+    alike = dict(zip("aeocpx", "аеосрх"))
+    digits = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+
+    def address():
+        name, host, end = ("".join(alike[c] if c in alike and pick.random() < 0.3 else c for c in part) for part in ("jane.poe", "example", "com"))
+        return name + pick.choice(("@", " [at] ", "(AT)", " { @ } ", "[at]\n")) + host + pick.choice((".", " dot ", "[dot]", " ( . ) ")) + end
+
+    def number():
+        spelled = " ".join(digits[int(d)] if pick.random() < 0.5 else d for d in "15550109999")
+        return pick.choice(("+", "plus ", "Plus  ")) + spelled
+
+    for _ in range(3000):
+        kind, hidden = pick.choice((("email", address), ("phone", number)))
+        hidden = hidden()
+        text = f"Note: {hidden}; done"
+        assert (6, 6 + len(hidden), kind) in pii.find_spans(text)[1], text
+        assert pii.mask(text) == f"Note: [{kind.upper()}]; done"
+
+
+def test_time_grows_with_the_length_only():
+    start = time.monotonic()
+    for text in (" " * 1_000_000, "7" * 1_000_000, "x at " + "\n" * 1_000_000, "1." * 300_000, "( " * 300_000):
+        assert pii.mask(text) in (text, "[IP]." * 75_000)
+    assert time.monotonic() - start < 60
+
+
 def test_a_plain_part_does_not_hide_the_whole_identifier():
     # All addresses are made up for the test; the first has a Cyrillic o.
     for text, whole in {
