@@ -12,14 +12,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
-from itertools import combinations, repeat
+from itertools import combinations, count, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyfeed.functions.util import quote_name
 from keyfeed.llm.components import components
 from keyfeed.llm.text_columns import arrow_function, text_function
 from keyfeed.workspace import checkpointed
@@ -75,13 +76,13 @@ def fingerprint(text: str, shingle: int = 3) -> int:
     words = text.encode().lower().split()
     if not words:
         return 0
-    count = max(1, len(words) - shingle + 1)
-    shingles = map(b" ".join, zip(*(words[i:] for i in range(shingle)))) if count > 1 else [b" ".join(words)]
+    total = max(1, len(words) - shingle + 1)
+    shingles = map(b" ".join, zip(*(words[i:] for i in range(shingle)))) if total > 1 else [b" ".join(words)]
     digests = b"".join(map(xxhash.xxh64_digest, shingles, repeat(SEED)))
     ones = np.zeros(64, np.int64)
     for at in range(0, len(digests), 1 << 19):
         ones += np.unpackbits(np.frombuffer(digests[at : at + (1 << 19)], np.uint8)).reshape(-1, 64).sum(0, np.uint32)
-    return int.from_bytes(np.packbits(2 * ones > count).tobytes(), signed=True)
+    return int.from_bytes(np.packbits(2 * ones > total).tobytes(), signed=True)
 
 
 def fingerprint_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -114,6 +115,29 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     return pairs.select("simhash", "other").union(stars.select("simhash", "other").where("simhash < other"))
 
 
+def _print_of(shingle: int, text_col: str) -> Column:
+    def prints_of(texts: Sequence[str]) -> Iterable[tuple]:
+        return ((fingerprint(text, shingle),) for text in texts)
+
+    return text_function(prints_of, "simhash bigint")(text_col)["simhash"]
+
+
+def _grouped(docs: DataFrame, shingle: int, max_distance: int, id_col: str, text_col: str) -> DataFrame:
+    """Every document's id, ``simhash``, the least fingerprint of its group as ``root`` and the group's least id as ``component_id``."""
+    if not 0 <= max_distance <= 2:
+        raise ValueError("the search covers distances of up to 2 bits")
+    printed = checkpointed(docs.select(F.col(id_col).alias("id"), _print_of(shingle, text_col).alias("simhash")))
+    prints = printed.groupBy("simhash").agg(F.min("id").alias("least_id"))
+    if max_distance:
+        roots = components(fingerprint_links(prints, max_distance)).withColumnRenamed("node", "simhash")
+        prints = prints.join(roots, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
+        least = prints.groupBy("root").agg(F.min("least_id").alias("component_id"))
+        prints = prints.join(least, "root")
+    else:
+        prints = prints.select("simhash", F.col("simhash").alias("root"), F.col("least_id").alias("component_id"))
+    return printed.join(prints.select("simhash", "root", "component_id"), "simhash")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle: int = 3, max_distance: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -124,37 +148,30 @@ def near_duplicate_groups(
     without words, NULL ones too, have fingerprint 0 and are linked like others.
     NULL ids give no group id unless the whole group has none.
     """
-    if not 0 <= max_distance <= 2:
-        raise ValueError("the search covers distances of up to 2 bits")
-
-    def prints_of(texts: Sequence[str]) -> Iterable[tuple]:
-        return ((fingerprint(text, shingle),) for text in texts)
-
-    value = text_function(prints_of, "simhash bigint")(text_col)["simhash"]
-    printed = checkpointed(docs.select(F.col(id_col), value.alias("simhash")))
-    prints = printed.groupBy("simhash").agg(F.min(id_col).alias("least_id"))
-    if max_distance:
-        roots = components(fingerprint_links(prints, max_distance)).withColumnRenamed("node", "simhash")
-        prints = prints.join(roots, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
-        least = prints.groupBy("root").agg(F.min("least_id").alias("component_id"))
-        prints = prints.join(least, "root")
-    else:
-        prints = prints.withColumnRenamed("least_id", "component_id")
-    grouped = printed.join(prints.select("simhash", "component_id"), "simhash")
     digits = F.lpad(F.lower(F.hex("simhash")), 16, "0")
-    return grouped.select(id_col, digits.alias("fingerprint"), "component_id")
+    grouped = _grouped(docs, shingle, max_distance, id_col, text_col)
+    return grouped.select(F.col("id").alias(id_col), digits.alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle: int = 3, max_distance: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Keeps one document of each group of near-duplicates, that with the smallest id, with all its columns.
+    """Keeps exactly one document of each group of near-duplicates, with all its columns.
 
-    Of rows with the same id one is kept. Rows without an id all stay.
+    It is that with the smallest id; documents without an id stay only where none of
+    the group has one. Where an id stands for several documents, their fingerprints
+    tell which of them stays.
     """
-    groups = checkpointed(near_duplicate_groups(docs, shingle, max_distance, id_col, text_col))
-    copies = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("copy_id")).distinct()
-    first = groups.where(F.col(id_col) == F.col("component_id")).groupBy(F.col(id_col).alias("copy_id")).count()
-    repeated = first.where("count > 1").select("copy_id")
-    once = docs.join(copies.union(repeated), docs[id_col] == F.col("copy_id"), "left_anti")
-    return once.union(docs.join(repeated, docs[id_col] == F.col("copy_id"), "left_semi").dropDuplicates([id_col]))
+    groups = checkpointed(_grouped(docs, shingle, max_distance, id_col, text_col))
+    kept = groups.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("without"), "id", "simhash")).alias("kept")).select("kept.id", "kept.simhash")
+    times = groups.groupBy("id").count()
+    once = kept.join(times.where("count = 1"), "id").select(F.col("id").alias(id_col))
+    again = times.where("count > 1").select(F.col("id").alias(id_col))
+    columns = [F.col(quote_name(c)) for c in docs.columns]
+    own = next(name for n in count() if (name := f"simhash{n}") not in docs.columns)
+    unclear = docs.join(again, id_col, "left_semi").select(columns).union(docs.where(F.col(id_col).isNull()))
+    unclear = unclear.withColumn(own, _print_of(shingle, text_col))
+    chosen = kept.select(F.col("id").alias(id_col), F.col("simhash").alias(own))
+    same = unclear[own].eqNullSafe(chosen[own]) & unclear[id_col].eqNullSafe(chosen[id_col])
+    apart = unclear.join(chosen, same, "left_semi").dropDuplicates([id_col, own]).drop(own)
+    return docs.join(once, id_col, "left_semi").select(columns).union(apart)

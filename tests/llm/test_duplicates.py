@@ -74,9 +74,20 @@ def test_one_document_of_each_group_stays(spark):
     first = {r["component_id"] for r in simhash.near_duplicate_groups(docs).where("doc_id IS NOT NULL").collect()}
     assert ids == sorted(first)
     assert kept.where("doc_id IS NULL").count() == 1
+    assert simhash.drop_near_duplicates(no_documents(spark)).count() == 0
     assert simhash.near_duplicate_groups(no_documents(spark)).count() == 0
 
 
+def test_no_text_goes_where_ids_repeat(spark):
+    a, b, c = (sentence(i, 60) for i in range(3))
+    rows = [(5, a), (5, b), (3, b), (7, a), (5, a), (None, c), (None, c), (None, a), (9, None), (9, "")]
+    docs = spark.createDataFrame([(i, t, 1, 2) for i, t in rows], "doc_id long, text string, copy_id int, simhash0 int")
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    got = [(r["doc_id"], r["text"] or "") for r in kept.collect()]
+    assert sorted(got, key=str) == sorted([(5, a), (3, b), (None, c), (9, "")], key=str)
+
+
 def test_components_of_long_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7)]
     got = components.components(spark.createDataFrame(edges, "a long, b long")).collect()
