@@ -31,8 +31,9 @@ from keyfeed.workspace import checkpointed, ship_package
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<(?:svg|math)\b[^<>]*/>"
     r"|<(?P<raw>script|style|template|noscript|iframe|svg|math|textarea|select|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<more>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>"
+    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<more>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>"
     r"|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
@@ -58,6 +59,8 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub "
     "sup time tt u var wbr".split()
 )
+#: Those of them that hold nothing.
+_EMPTY = frozenset(("br", "img", "wbr"))
 #: Elements without an end tag, or whose end tag may be missing: they start a block and hold no others here.
 _OPEN = frozenset("p li dt dd td th tr thead tbody tfoot hr meta link base input col source track param area embed".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -66,6 +69,7 @@ TEXT = "T"
 FIXED = "="
 #: Where a text lies: in an article or main element, outside of these, in an element whose class, id or role sets it apart, or in the template.
 IN_ARTICLE, OUTSIDE, NAMED_AROUND, IN_TEMPLATE = 4, 3, 2, 1
+MOSTLY_TEMPLATE = 10
 #: Wrappers of all hosts are sent to every executor up to this size; beyond it they are joined.
 BROADCAST_BYTES = 32 << 20
 _LONGEST_GROUP = 40
@@ -84,6 +88,8 @@ def tokens(page: str) -> tuple[list[str], list[str]]:
     found: list[str] = []
     texts: list[str] = []
     line: list[str] = []
+    #: Elements inside lines that are still open, and the places of their tokens; None for those without one.
+    inside: list[tuple[str, int | None]] = []
     done = 0
 
     def end_block() -> None:
@@ -98,17 +104,27 @@ def tokens(page: str) -> tuple[list[str], list[str]]:
         done = tag.end()
         name = (tag["name"] or "").lower()
         around = not tag["end"] and tag["more"] and name not in _NEVER_AROUND and _stands_around(tag["more"])
-        if not name or name in _INLINE and not around:
+        closed = None
+        if name in _INLINE and name not in _EMPTY:
+            if not tag["end"]:
+                inside.append((name, None))
+            elif own := [i for i, (other, _) in enumerate(inside) if other == name]:
+                closed = inside.pop(own[-1])[1]
+        if not name or name in _INLINE and not around and closed is None:
             if name in ("br", "img") or tag["raw"]:
                 line.append(" ")
             continue
         end_block()
+        if around and name in _INLINE and name not in _EMPTY:
+            inside[-1] = (name, len(found))
         if not tag["end"]:
             found.append(f"<{name}{'!' * bool(around)}")
         elif name not in _OPEN:
             found.append(f"</{name}")
     line.append(_CUT_SHORT.sub("", page[done:]))
     end_block()
+    for place in sorted((place for _, place in inside if place is not None), reverse=True):
+        del found[place]  # never closed, so it can't tell what it holds
     return found, texts
 
 
@@ -126,26 +142,43 @@ def with_template(stream: Sequence[str], texts: Sequence[str], template: Contain
     return [token if token != TEXT else string if (string := next(strings)) in template else TEXT for token in stream]
 
 
+def _balanced(group: Sequence[str]) -> bool:
+    """Whether all elements that a group opens end in it, and no others do."""
+    depth = 0
+    for token in group:
+        if token.startswith("</"):
+            depth -= 1
+        elif token[0] == "<" and token.strip("<!") not in _OPEN:
+            depth += 1
+        if depth < 0:
+            return False
+    return depth == 0
+
+
 def fold(stream: Sequence[str]) -> tuple[list[str], list[int]]:
     """A token stream with repeated groups written once, as ``( ... )+``, and where each text went."""
     out: list[str] = []
     places: list[int] = []
-    groups: set[tuple[int, int]] = set()
+    groups: list[tuple[int, int]] = []
     for token in stream:
         if token[0] in (TEXT, FIXED):
             places.append(len(out))
         out.append(token)
         for size in range(1, min(_LONGEST_GROUP, len(out) // 2) + 1):
-            if out[-size - 1] == token and out[-size:] == out[-2 * size : -size]:
+            if out[-size - 1] == token and out[-size:] == out[-2 * size : -size] and _balanced(out[-size:]):
                 del out[-size:]
                 for i in range(len(places) - 1, -1, -1):
                     if places[i] < len(out):
                         break
                     places[i] -= size
-                groups.add((len(out) - size, len(out)))
+                within = []
+                while groups and groups[-1][1] > len(out):  # groups inside the second copy are groups of the first
+                    a, b = groups.pop()
+                    within.append((a - size, b - size))
+                groups += [*reversed(within), (len(out) - size, len(out))]
                 break
     starts, ends = [0] * (len(out) + 1), [0] * (len(out) + 1)
-    for a, b in groups:
+    for a, b in set(groups):
         starts[a] += 1
         ends[b] += 1
     marked: list[str] = []
@@ -230,7 +263,9 @@ def main_text(page: str, wrapper: str) -> str:
 
     Texts in the wrapper's article are taken; if the page has none there, all that
     isn't set apart and differs between pages. If nothing does, what class names set
-    apart is taken, and at last the template's own strings. Pages that the wrapper doesn't cover are judged by themselves.
+    apart is taken, and at last the template's own strings. These are also taken where
+    they hold over ``MOSTLY_TEMPLATE`` times as much as what differs: then the article
+    itself must be on most of the host's pages. Pages that the wrapper doesn't cover are judged by themselves.
     """
     stream, texts = tokens(page)
     folded, places = fold(with_template(stream, texts, _template(wrapper)))
@@ -240,8 +275,11 @@ def main_text(page: str, wrapper: str) -> str:
         wrapper, where = own, {place: place for place in places}
     slots = article_slots(wrapper)
     kept = [(text, slots[where[place]]) for text, place in zip(texts, places, strict=True) if where[place] in slots]
-    best = max((rank for _, rank in kept), default=0)
-    return "\n".join(text for text, rank in kept if rank == best)
+    best = {max((rank for _, rank in kept), default=0)}
+    sizes = {rank: sum(len(text) for text, other in kept if other == rank) for rank in (OUTSIDE, IN_TEMPLATE)}
+    if best == {OUTSIDE} and sizes[IN_TEMPLATE] > MOSTLY_TEMPLATE * sizes[OUTSIDE]:
+        best.add(IN_TEMPLATE)
+    return "\n".join(text for text, rank in kept if rank in best)
 
 
 def _host(url_col: str):
@@ -251,8 +289,8 @@ def _host(url_col: str):
 def template_strings(pages: DataFrame) -> DataFrame:
     """The strings of every host's template: ``host`` and ``template``, their tokens between spaces.
 
-    They are on more than two thirds of the host's pages and on two at least. Equal
-    pages count once. ``pages`` has the columns ``host`` and ``html``.
+    They are on more than two thirds of the host's pages and on three at least. Pages with
+    the same three longest texts, as an article and its print version, count once. ``pages`` has the columns ``host`` and ``html``.
     """
 
     def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,14 +300,15 @@ def template_strings(pages: DataFrame) -> DataFrame:
                 found, texts = tokens(page or "")
                 if texts:
                     own = string_tokens(found, texts)
-                    same = int.from_bytes(blake2b(" ".join(own).encode(), digest_size=8).digest(), "big", signed=True)
+                    longest = " ".join(sorted(texts, key=lambda t: (-len(t), t))[:3])
+                    same = int.from_bytes(blake2b(longest.encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
                     # The row without a string counts the page itself.
                     rows += ((host, string, same) for string in {"", *own})
             columns = zip(*rows) if rows else ([], [], [])
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()), strict=True)], names=["host", "string", "page"])
 
     found = pages.mapInArrow(strings, "host string, string string, page bigint").distinct()
-    counted = checkpointed(found.groupBy("host", "string").agg(F.count("*").alias("n")).where("n > 1"))
+    counted = checkpointed(found.groupBy("host", "string").agg(F.count("*").alias("n")).where("n > 2"))
     total = counted.where("string = ''").select("host", F.col("n").alias("pages"))
     common = counted.where("string != ''").join(total, "host").where("3 * n > 2 * pages")
     return common.groupBy("host").agg(F.array_join(F.sort_array(F.collect_list("string")), " ").alias("template"))

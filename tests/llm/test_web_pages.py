@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import itertools
+import random
+from html.parser import HTMLParser
 
 import pytest
 
@@ -64,6 +67,67 @@ def test_strings_on_all_pages_of_a_host_are_no_article(spark):
     assert {i: text for i, (text, _) in articles(spark, rows).items()} == want
 
 
+def test_an_article_and_its_print_version(spark):
+    story = "".join(f"<div>Part {i} of a story that both pages tell in the same words, from the start to the end.</div>" for i in range(4))
+    rows = [
+        (1, "http://small.example/a", f"{story}<div>Viewed 10 times</div>", None), (2, "http://small.example/print", f"{story}<div>Printed on Monday</div>", None),
+        (3, "http://notice.example/a", f"<div>{'We use cookies. ' * 10}</div>{story}", None), (4, "http://notice.example/print", f"{story}<div>Printed</div>", None),
+    ]
+    assert all(text.count("of a story") == 4 for text, _ in articles(spark, rows).values())
+
+
+class PlainParser(HTMLParser):
+    """The words of a page outside named elements."""
+
+    def __init__(self, page: str) -> None:
+        super().__init__()
+        self.apart, self.words = 0, []
+        self.feed(page)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        if self.apart or dict(attrs).get("class") == "share":
+            self.apart += tag in ("a", "span", "em", "div")
+
+    def handle_endtag(self, tag):
+        self.apart -= bool(self.apart) and tag in ("a", "span", "em", "div")
+
+    def handle_data(self, data):
+        if not self.apart:
+            self.words += data.split()
+
+
+def test_random_pages_keep_every_word_outside_named_elements():
+    pick = random.Random(4)
+    words = (f"w{i}" for i in itertools.count())
+
+    def content(depth: int) -> str:
+        return "".join(part(depth + 1) for _ in range(pick.randint(1, 4)))
+
+    def part(depth: int) -> str:
+        tag = pick.choice(("a", "span", "em", "div", "p", "text", "text", "svg"))
+        if tag == "text" or depth > 5:
+            return f" {next(words)} "
+        if tag == "svg":
+            return pick.choice((" <svg/> ", ' <svg width="1" /> ', " <br> ", " <img src='a>b'> "))
+        named = pick.choice((' class="share"', ' class="x""', " class=y", "", ' title="1 > 0"', " data-a = 'b'"))
+        return f"<{tag}{named}>{content(depth)}</{tag}>" if tag != "p" else f"<p{named.replace('share', 'z')}>{next(words)}</p>"
+
+    for _ in range(2000):
+        page = f"<article>{next(words)} {content(0)}</article>"
+        assert html_wrappers.main_text(page, "").split() == PlainParser(page).words, page
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ('<article><p>Intro</p><a class="share">Share</a><p>Body</p></article>', "Intro\nBody"),
+    ('<article><p>Intro</p><a class="share">Share<p>Body</p></article>', "Intro\nShare\nBody"),
+    ('<article><p class="a"">Important</p><p class="b">More</p></article>', "Important\nMore"),
+    ("<article>one <svg/> two<p>three</article>", "one two\nthree"),
+])
+def test_careless_markup_loses_no_text(page, text):
+    assert html_wrappers.main_text(page, "") == text
+
+
 def test_a_wrapper_has_optional_and_repeated_parts():
     streams = [html_wrappers.fold(html_wrappers.tokens(f"<div><h2>a</h2>{'<p>b' * n}{extra}</div>")[0])[0]
                for n, extra in ((1, ""), (4, ""), (2, "<hr>"))]
