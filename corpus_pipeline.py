@@ -34,8 +34,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with personal data masked, and their length in characters brought up to date."""
+    """Documents with personal data masked; ``n_chars``, where they have it, is brought up to date."""
     masked = docs.withColumn("text", pii.masked("text"))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
