@@ -1,9 +1,10 @@
-"""From a paged service to a synced table: fetch, land, check, upsert, save the cursors.
+"""From a paged service to a synced table: fetch, land, check, upsert, save where to go on.
 
-A service has endpoints with records of their own. Each sync asks every endpoint
-for what it reported since its saved cursor, or for everything the first time. An
-endpoint with a page that could not be fetched keeps its cursor, so the next sync
-asks for the missing records again.
+A service has endpoints with records of their own. A search asks an endpoint for what it
+reported since its saved date, or for everything the first time, page after page. A run
+may read only part of a search: because of a cap, a failed page or a stop. The saved state
+then holds the date that the search asks for and the offset of the first unread page, and
+the next run goes on there. The date moves only when a search has been read to its end.
 """
 
 from __future__ import annotations
@@ -18,14 +19,47 @@ from keyfeed.operators.flatten import flatten, split_elements
 from keyfeed.operators.pages import fetch_outcomes, parsed_elements
 from keyfeed.operators.sync import accepted_report_days
 from keyfeed.plans.sync import save_state, saved_state, write_version
+from keyfeed.table_versions import add_changes, folded, from_text, read_version, whole_table
 from keyfeed.workspace import checkpointed, new_version, sub
 
-#: Takes requests (endpoint_id, from_date as YYYYMMDD or NULL) and returns one row per attempt at a page:
-#: endpoint_id, skip, page_limit, attempt, fetched_at, http_status, body. After a page that fails, an
-#: endpoint is asked no further.
+#: Takes requests (endpoint_id, from_date as YYYYMMDD or NULL, skip) and returns one row per attempt at a page:
+#: endpoint_id, skip, page_limit, attempt, fetched_at, http_status, body. It starts at ``skip``; after a page that
+#: fails, an endpoint is asked no further.
 Fetch = Callable[[DataFrame], DataFrame]
 
-STATE = "endpoint_id bigint, cursor date, table_version string"
+#: ``skip`` is NULL between searches; else ``from_date`` belongs to the search and ``newest`` is its newest date so far.
+STATE = (
+    "endpoint_id bigint, cursor date, from_date date, skip bigint, newest date, searches bigint, failed boolean, "
+    "run bigint, table_version string"
+)
+KEYS = ("endpoint_id", KEY)
+
+
+def service_state(spark: SparkSession, job_dir: str) -> DataFrame:
+    """Where each endpoint of the job stands: no rows before its first run."""
+    state = saved_state(spark, sub(job_dir, "state"), STATE)
+    return spark.createDataFrame([], STATE) if state is None else state
+
+
+def next_requests(endpoints: DataFrame, state: DataFrame) -> DataFrame:
+    """What to ask each endpoint next: (endpoint_id, from_date as DATE, skip)."""
+    asked = F.when(F.col("skip").isNull(), F.col("cursor")).otherwise(F.col("from_date"))
+    known = state.select("endpoint_id", asked.alias("from_date"), "skip")
+    joined = endpoints.select("endpoint_id").distinct().join(known, "endpoint_id", "left")
+    return joined.select("endpoint_id", "from_date", F.coalesce("skip", F.lit(0)).cast("bigint").alias("skip"))
+
+
+def _ends(pages: DataFrame) -> DataFrame:
+    """Each asked endpoint's first unread offset, or NULL where its search has ended, and whether a page failed."""
+    records = F.coalesce(F.json_array_length(F.get_json_object("body", "$.results")), F.col("page_limit"))
+    sizes = pages.groupBy("run_id", "skip").agg(F.max_by(F.struct("page_limit", records.alias("records")), "attempt").alias("size"))
+    last = fetch_outcomes(pages).join(sizes, ["run_id", "skip"]).groupBy(F.col("run_id").alias("endpoint_id")).agg(
+        F.max(F.struct("skip", "outcome", "last_status", "size.page_limit", "size.records")).alias("last")
+    )
+    ended = (F.col("last.last_status") == 404) | (F.col("last.records") < F.col("last.page_limit"))
+    failed = F.col("last.outcome") != "ok"
+    after = F.when(failed, F.col("last.skip")).when(~ended, F.col("last.skip") + F.col("last.page_limit"))
+    return last.select("endpoint_id", after.alias("unread"), failed.alias("failed_now"))
 
 
 def sync_service(
@@ -36,44 +70,67 @@ def sync_service(
     columns: tuple[str, ...] = (),
     synced_at: str | None = None,
 ) -> DataFrame:
-    """One sync of all ``endpoints`` (a column ``endpoint_id``) into the job's table, one row per endpoint and key.
+    """One run of all ``endpoints`` (a column ``endpoint_id``) into the job's table, one row per endpoint and key.
 
     ``columns`` are record columns that the table has even if no record does. Every
     answer is landed, rejected records go to ``quarantine`` with a reason, and
     endpoints with a failed page are listed under ``failed``. The last record of a
-    key in the order of pages replaces its whole row. Cursors are saved after the
-    table and never move back.
+    key in the order of runs and pages replaces its whole row; ``_run`` tells its run. The
+    state is saved after the table, so a run that is cut short is done again.
     """
-    state = saved_state(spark, sub(job_dir, "state"), STATE)
-    before = spark.createDataFrame([], STATE) if state is None else state
-    known = before.select("endpoint_id", "cursor")
-    requests = endpoints.select("endpoint_id").distinct().join(known, "endpoint_id", "left")
-    asked = requests.select("endpoint_id", F.date_format("cursor", "yyyyMMdd").alias("from_date"))
-
-    landed = fetch(asked).withColumn("page_id", F.monotonically_increasing_id())
+    before = checkpointed(service_state(spark, job_dir))
+    last = before.agg(F.max(F.struct("run", "table_version"))).first()[0]
+    run = 1 + (last["run"] if last else 0)
+    requests = checkpointed(next_requests(endpoints, before))
+    landed = fetch(requests.withColumn("from_date", F.date_format("from_date", "yyyyMMdd"))).withColumn("page_id", F.monotonically_increasing_id())
     pages = write_version(landed, sub(job_dir, "landed")).withColumnRenamed("endpoint_id", "run_id")
     failed = fetch_outcomes(pages).where("outcome != 'ok'").select(F.col("run_id").alias("endpoint_id"), "skip", "last_status", "outcome")
-    failed = write_version(failed, sub(job_dir, "failed"))
+    failed.write.parquet(new_version(sub(job_dir, "failed")))
 
     accepted, rejected, leaves = split_elements(checkpointed(parsed_elements(pages)))
     rejected = rejected.withColumnRenamed("run_id", "endpoint_id")
     rejected.write.parquet(new_version(sub(job_dir, "quarantine")))
-    flat = flatten(accepted, ["run_id", "skip", "position"], list(columns), leaves=leaves, declared=columns)
-    last = Window.partitionBy("run_id", KEY).orderBy(F.desc("skip"), F.desc("position"))
-    newest = flat.withColumn("__rn", F.row_number().over(last)).where("__rn = 1").drop("__rn", "skip", "position")
-    table = stamp(newest.withColumnRenamed("run_id", "endpoint_id"), synced_at)
-    last_version = before.agg(F.max("table_version")).first()[0]
-    if last_version is not None:
-        old = spark.read.parquet(last_version)
-        kept = old.join(table.select("endpoint_id", KEY), ["endpoint_id", KEY], "left_anti")
-        table = kept.unionByName(table, allowMissingColumns=True)
-    version = new_version(sub(job_dir, "table"))
-    table.write.parquet(version)
-
-    days = accepted_report_days(accepted).groupBy(F.col("run_id").alias("endpoint_id")).agg(F.max("report_day").alias("newest"))
-    whole = days.join(failed, "endpoint_id", "left_anti")
-    cursors = requests.join(whole, "endpoint_id", "left").select(
-        "endpoint_id", F.greatest("cursor", "newest").alias("cursor"), F.lit(version).alias("table_version")
+    flat = flatten(accepted, ["run_id", "skip", "position"], list(columns), leaves=leaves, declared=(KEY, *columns))
+    order = Window.partitionBy("run_id", KEY).orderBy(F.desc("skip"), F.desc("position"))
+    newest = flat.withColumn("__rn", F.row_number().over(order)).where("__rn = 1").drop("__rn", "skip", "position")
+    batch = stamp(newest.withColumnRenamed("run_id", "endpoint_id").withColumn("_run", F.lit(run).cast("bigint")), synced_at)
+    if last is None:
+        path = new_version(sub(job_dir, "table"))
+        batch.write.parquet(path)
+        version = whole_table(spark, path)
+    else:
+        version = folded(spark, add_changes(from_text(last["table_version"]), batch, job_dir, KEYS), job_dir, KEYS)
+
+    days = accepted_report_days(accepted).groupBy(F.col("run_id").alias("endpoint_id")).agg(F.max("report_day").alias("day"))
+    known = before.select("endpoint_id", "cursor", "newest", "searches")
+    asked = requests.join(_ends(pages), "endpoint_id").join(days, "endpoint_id", "left").join(known, "endpoint_id", "left")
+    found, going_on = F.greatest("newest", "day"), F.col("unread").isNotNull()
+    after = asked.select(
+        "endpoint_id",
+        F.when(going_on, F.col("cursor")).otherwise(F.greatest("cursor", found)).alias("cursor"),
+        F.when(going_on, F.col("from_date")).alias("from_date"),
+        F.col("unread").alias("skip"),
+        F.when(going_on, found).alias("newest"),
+        (F.coalesce("searches", F.lit(0)) + F.when(going_on, 0).otherwise(1)).cast("bigint").alias("searches"),
+        F.col("failed_now").alias("failed"),
     )
-    save_state(spark, cursors, sub(job_dir, "state"))
-    return spark.read.parquet(version)
+    others = before.join(after.select("endpoint_id"), "endpoint_id", "left_anti").select(after.columns)
+    state = after.unionByName(others).withColumns({"run": F.lit(run).cast("bigint"), "table_version": F.lit(version.text())})
+    save_state(spark, state, sub(job_dir, "state"))
+    return read_version(spark, version, KEYS)
+
+
+def sync_service_to_end(
+    spark: SparkSession, endpoints: DataFrame, fetch: Fetch, job_dir: str, columns: tuple[str, ...] = (), synced_at: str | None = None
+) -> DataFrame:
+    """Runs ``sync_service`` until every endpoint's search has ended or has met a page that fails.
+
+    With a fetch function that reads a bounded number of records at a time, a long search is
+    saved as it goes, and a call after a stop goes on where the last finished run ended.
+    """
+    table = sync_service(spark, endpoints, fetch, job_dir, columns, synced_at)
+    while True:
+        left = service_state(spark, job_dir).where("skip IS NOT NULL AND NOT failed").join(endpoints, "endpoint_id", "left_semi")
+        if left.isEmpty():
+            return table
+        table = sync_service(spark, left, fetch, job_dir, columns, synced_at)

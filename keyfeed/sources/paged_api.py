@@ -5,7 +5,7 @@ same columns as the landed-pages table, so the page operators (parse, unnest,
 reject, flatten, sync) run on its output unchanged.
 
 Planning: one probe request reads ``meta.results.total``; the offsets
-0, L, 2L, ... below it, or below ``max_records`` where that is set, are split
+0, L, 2L, ... below it, or those of ``max_records`` records from the offset ``skip``, are split
 into ``parallel`` partitions, fetched side by side on executors. Each waits
 ``parallel`` times ``min_interval`` seconds between pages, so that all together
 stay under one request per ``min_interval``. Without a total (the probe failed
@@ -17,6 +17,11 @@ seconds; any other status ends the page at once. Every attempt is a row. A page
 that is given up fails the read, so that no sync passes over unread records; with
 ``on_failure`` set to ``land`` its attempts are rows like any other.
 The API key is sent but never landed: URLs are stored with it masked.
+
+``spark.readStream.format("paged_api")`` lands pages as a stream. Its offset is the date
+that the search asks for and the number of records read of it, so a stream that is
+stopped, or reads ``max_records`` a batch, goes on at the next page. When a search has been
+read to its end, the next asks for what was reported since the newest date of that one.
 """
 
 from __future__ import annotations
@@ -29,7 +34,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 LANDED_SCHEMA = (
     "run_id bigint, request_url string, skip bigint, page_limit bigint, attempt int, "
@@ -67,7 +72,8 @@ class _Settings:
         self.api_key = o.get("api_key") or None
         self.search = o.get("search") or None
         self.limit = max(1, min(int(o.get("limit", MAX_PAGE)), MAX_PAGE))
-        self.max_records = int(o["max_records"]) if o.get("max_records") else None
+        self.skip = int(o.get("skip", 0))
+        self.end = self.skip + int(o["max_records"]) if o.get("max_records") else None
         self.total = int(o["total"]) if o.get("total") else None
         self.parallel = max(1, int(o.get("parallel", 4)))
         self.on_failure = o.get("on_failure", "fail")
@@ -77,15 +83,16 @@ class _Settings:
         self.retries = max(1, int(o.get("retries", 3)))
         self.backoff = float(o.get("backoff", 1.0))
         self.min_interval = float(o.get("min_interval", 0.25))
+        self.date_field = o.get("date_field", "report_date")
         self.run_id = int(o.get("run_id", 0))
 
-    def page_url(self, skip: int, limit: int) -> str:
+    def page_url(self, skip: int, limit: int, **more: str) -> str:
         params = []
         if self.api_key:
             params.append(("api_key", self.api_key))
         if self.search:
             params.append(("search", self.search))
-        params += [("limit", str(limit)), ("skip", str(skip))]
+        params += [*more.items(), ("limit", str(limit)), ("skip", str(skip))]
         query = urllib.parse.urlencode(params, safe=":[]*+")
         sep = "&" if "?" in self.url else "?"
         return f"{self.url}{sep}{query}"
@@ -99,9 +106,9 @@ class PagedApiReader(DataSourceReader):
         if transport is not None:
             self.transport = transport
 
-    def _attempts(self, skip: int, limit: int):
+    def _attempts(self, skip: int, limit: int, **more: str):
         """Yield (row, status, body) for each attempt at one page."""
-        url = self.s.page_url(skip, limit)
+        url = self.s.page_url(skip, limit, **more)
         for attempt in range(1, self.s.retries + 1):
             status, body = self.transport(url, self.s.timeout, run_id=self.s.run_id, skip=skip, attempt=attempt)
             now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
@@ -123,24 +130,24 @@ class PagedApiReader(DataSourceReader):
         total = self.s.total if self.s.total is not None else self._probe_total()
         if total is None:
             return [InputPartition((None, self.s.min_interval))]
-        n = total if self.s.max_records is None else min(total, self.s.max_records)
-        skips = list(range(0, n, self.s.limit))
+        n = total if self.s.end is None else min(total, self.s.end)
+        skips = list(range(self.s.skip, n, self.s.limit))
         groups = [skips[i :: self.s.parallel] for i in range(min(self.s.parallel, len(skips)))] or [[]]
         # Partitions run side by side; each waits longer so the sum stays within the rate.
         interval = self.s.min_interval * len(groups)
         return [InputPartition((g, interval)) for g in groups]
 
     def _page_limit(self, skip: int) -> int:
-        return self.s.limit if self.s.max_records is None else max(0, min(self.s.limit, self.s.max_records - skip))
+        return self.s.limit if self.s.end is None else max(0, min(self.s.limit, self.s.end - skip))
 
     def read(self, partition):
         skips, interval = partition.value
         sequential = skips is None
-        skip = 0
+        skip = self.s.skip
         queue = [] if sequential else list(skips)
         while True:
             if sequential:
-                if self.s.max_records is not None and skip >= self.s.max_records:
+                if self.s.end is not None and skip >= self.s.end:
                     return
             elif not queue:
                 return
@@ -161,12 +168,82 @@ class PagedApiReader(DataSourceReader):
             if last not in (200, 404) and self.s.on_failure == "fail":
                 raise RuntimeError(f"the page at offset {skip} was given up with status {last}")
             if sequential:
-                if not isinstance(results, list) or len(results) < limit:
+                if last != 200 or isinstance(results, list) and len(results) < limit:
                     return
                 skip += limit
             time.sleep(interval)
 
 
+class PagedApiStreamReader(DataSourceStreamReader):
+    """Pages as micro-batches. The driver only asks for totals and the newest date; tasks fetch the pages.
+
+    An offset holds the first date of a search (``""`` for all records), the records read of
+    it, and the newest date known when it began with the number of records on that date.
+    """
+
+    def __init__(self, options: dict, transport=None):
+        self.options = {k.lower(): v for k, v in options.items()}
+        self.transport = transport
+        self.at: dict | None = None
+
+    def _reader(self, since: str, until: str = "99991231", **more) -> PagedApiReader:
+        s = _Settings({**self.options, **more, "max_records": None, "skip": 0})
+        dated = f"{s.date_field}:[{since} TO {until}]" if since else None
+        s.search = " AND ".join(filter(None, (s.search, dated))) or None
+        return PagedApiReader(s, self.transport)
+
+    def _first_page(self, reader: PagedApiReader, **more: str) -> dict:
+        """The answer to a request for one record; a search without any counts none."""
+        for _, status, body in reader._attempts(0, 1, **more):
+            if status == 200 and body:
+                return json.loads(body)
+        if status == 404:
+            return {"meta": {"results": {"total": 0}}, "results": []}
+        raise RuntimeError(f"the service gave no total: status {status}")
+
+    def _total(self, since: str, until: str = "99991231") -> int:
+        return int(self._first_page(self._reader(since, until))["meta"]["results"]["total"])
+
+    def _search(self, since: str) -> dict:
+        """The offset at which a new search begins."""
+        reader = self._reader(since)
+        newest = self._first_page(reader, sort=f"{reader.s.date_field}:desc")["results"]
+        until = newest[0].get(reader.s.date_field) or since if newest else since
+        return {"since": since, "read": 0, "until": until, "last_day": self._total(until, until) if until else 0}
+
+    def initialOffset(self) -> dict:
+        return {"since": "", "read": 0, "until": "", "last_day": 0}
+
+    def latestOffset(self) -> dict:
+        at = self.at or self.initialOffset()
+        total = self._total(at["since"])
+        if not at["until"]:
+            at = self._search("")
+        elif at["read"] >= total:
+            following = self._search(at["until"])
+            if (following["until"], following["last_day"]) == (at["until"], at["last_day"]):
+                return at  # nothing new
+            at, total = following, self._total(following["since"])
+        most = self.options.get("max_records")
+        self.at = {**at, "read": min(total, at["read"] + int(most)) if most else total}
+        return self.at
+
+    def partitions(self, start: dict, end: dict):
+        self.at = end  # after a restart, Spark tells the last offset by an empty range
+        same = all(start[k] == end[k] for k in ("since", "until")) or not start["until"]
+        first = start["read"] if same else 0
+        s = self._reader("").s
+        skips = list(range(first, end["read"], s.limit))
+        groups = [skips[i :: s.parallel] for i in range(min(s.parallel, len(skips)))]
+        return [InputPartition((end["since"], end["read"], g, s.min_interval * len(groups))) for g in groups]
+
+    def read(self, partition):
+        since, end, skips, interval = partition.value
+        reader = self._reader(since)
+        reader.s.end = end
+        return reader.read(InputPartition((skips, interval)))
+
+
 class PagedApiDataSource(DataSource):
     """``spark.read.format("paged_api").option("url", ...).load()``."""
 
@@ -182,6 +259,9 @@ class PagedApiDataSource(DataSource):
     def reader(self, schema) -> DataSourceReader:
         return PagedApiReader(_Settings(self.options), self.transport)
 
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return PagedApiStreamReader(dict(self.options), self.transport)
+
 
 def register(spark, transport=None) -> str:
     """Register the source (optionally with another transport, e.g. a recorded-response replay)."""
@@ -200,21 +280,23 @@ def service_fetch(urls: dict[int, str], transport=http_fetch, date_field: str =
     """A fetch function for ``sync_service``: asks each endpoint, page after page, for records since a date.
 
     ``urls`` gives the address of each endpoint id; ``options`` are those of the data
-    source. Endpoints are asked side by side by up to ``parallel`` tasks.
+    source; with ``max_records``, one call reads so many of each endpoint. Endpoints are
+    asked side by side by up to ``parallel`` tasks, which share the request rate.
     """
+    tasks = min(_Settings({**options, "url": "-"}).parallel, max(1, len(urls)))
 
-    def settings(endpoint: int, from_date: str | None) -> _Settings:
+    def settings(endpoint: int, from_date: str | None, skip: int) -> _Settings:
         search = f"{date_field}:[{from_date} TO 99991231]" if from_date else ""
-        return _Settings({**options, "url": urls[endpoint], "search": search, "run_id": endpoint, "on_failure": "land"})
+        return _Settings({**options, "url": urls[endpoint], "search": search, "run_id": endpoint, "on_failure": "land", "skip": skip})
 
     def pages(batches):
         import pandas as pd
 
         columns = ["endpoint_id", "request_url", "skip", "page_limit", "attempt", "fetched_at", "http_status", "body"]
         for batch in batches:
-            for endpoint, from_date in batch[["endpoint_id", "from_date"]].itertuples(index=False):
-                s = settings(endpoint, from_date)
-                one_by_one = InputPartition((None, s.min_interval * s.parallel))
+            for endpoint, from_date, skip in batch[["endpoint_id", "from_date", "skip"]].itertuples(index=False):
+                s = settings(endpoint, from_date, skip)
+                one_by_one = InputPartition((None, s.min_interval * tasks))
                 for row in PagedApiReader(s, transport).read(one_by_one):
                     yield pd.DataFrame([row], columns=columns).astype({"http_status": "Int32"})
 
@@ -222,9 +304,8 @@ def service_fetch(urls: dict[int, str], transport=http_fetch, date_field: str =
         from keyfeed.workspace import ship_package
 
         ship_package(requests.sparkSession)
-        parallel = _Settings({**options, "url": "-"}).parallel
         schema = LANDED_SCHEMA.replace("run_id", "endpoint_id")
-        return requests.repartition(parallel, "endpoint_id").mapInPandas(pages, schema)
+        return requests.repartition(tasks, "endpoint_id").mapInPandas(pages, schema)
 
     return fetch
 

@@ -14,18 +14,15 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyfeed.sources.tables import read_table, table_path
-from keyfeed.workspace import new_version, sub
+from keyfeed.workspace import complete_folders, latest_version, new_version, sub, version_id
 
 
 TRY = "batch_try"
-#: Errors of a read from a folder where nothing has been written yet.
-NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -53,19 +50,14 @@ def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, out: str, schema: str | None = None, after: int = -1) -> DataFrame:
     """The newest attempt of every batch later than ``after`` as one frame, with a ``batch`` column.
 
-    Attempts are picked from the file listing, so files of other batches stay
+    Attempts that were cut short don't count, and files of other batches stay
     closed. Without any such batch the frame is empty, with ``schema``.
     """
-    try:
-        files = spark.read.parquet(out).inputFiles()
-    except AnalysisException as err:
-        if err.getCondition() not in NOTHING_WRITTEN:
-            raise
-        files = []
     newest: dict[int, str] = {}
-    for found in (re.search(rf"^(.*/batch=(\d+)/{TRY}=[^/]+)/", f) for f in files):
-        if found and int(found[2]) > after:
-            newest[int(found[2])] = max(found[1], newest.get(int(found[2]), ""))
+    for folder in complete_folders(spark, sub(out, "batch=*", f"{TRY}=*")):  # in order, so later attempts win
+        batch = int(re.search(rf"/batch=(\d+)/{TRY}=[^/]+$", folder)[1])
+        if batch > after:
+            newest[batch] = folder
     if newest:
         base = next(iter(newest.values())).rsplit("/", 2)[0]
         reader = spark.read.option("mergeSchema", "true").option("basePath", base)
@@ -87,19 +79,23 @@ def _compacted(out: str) -> str:
     return out.rstrip("/") + "_compacted"
 
 
+def _snapshot(spark: SparkSession, out: str) -> tuple[str | None, int]:
+    """The newest finished snapshot and the last batch in it."""
+    found = latest_version(spark, _compacted(out), "upto")
+    return found, int(found.rsplit("=", 1)[1][1:13]) if found else -1
+
+
 def read_changes(spark: SparkSession, out: str, schema: str | None = None) -> DataFrame:
     """Current change rows: the newest compacted snapshot plus every batch written after it.
 
     Columns a later batch added are NULL in older rows.
     """
-    from keyfeed.workspace import latest_version
-
-    snap_dir = latest_version(spark, _compacted(out), "upto")
-    if snap_dir is None:
+    snapshot_dir, done = _snapshot(spark, out)
+    if snapshot_dir is None:
         return read_batches(spark, out, schema).drop("batch")
-    snapshot = spark.read.parquet(latest_version(spark, snap_dir))
+    snapshot = spark.read.parquet(snapshot_dir)
     try:
-        later = read_batches(spark, out, after=int(snap_dir.rsplit("=", 1)[1][1:]))
+        later = read_batches(spark, out, after=done)
     except LookupError:
         return snapshot
     return snapshot.unionByName(later.drop("batch"), allowMissingColumns=True)
@@ -112,15 +108,13 @@ def compact(spark: SparkSession, out: str, key: str, order: list[str], upto: int
     are new folders, so a repeated compaction adds a version and removes nothing.
     """
     from keyfeed.operators.feed import latest_per_key
-    from keyfeed.workspace import latest_version
 
-    snap_dir = latest_version(spark, _compacted(out), "upto")
-    done = int(snap_dir.rsplit("=", 1)[1][1:]) if snap_dir else -1
+    snapshot_dir, done = _snapshot(spark, out)
     if upto <= done:
         return
     batches = read_batches(spark, out, after=done).where(F.col("batch") <= upto).drop("batch")
     rows = batches
-    if snap_dir is not None:
-        rows = spark.read.parquet(latest_version(spark, snap_dir)).unionByName(batches, allowMissingColumns=True)
+    if snapshot_dir is not None:
+        rows = spark.read.parquet(snapshot_dir).unionByName(batches, allowMissingColumns=True)
     newest = latest_per_key(rows, key, tuple(order))
-    newest.write.parquet(new_version(sub(_compacted(out), f"upto=b{upto:012d}")))
+    newest.write.parquet(sub(_compacted(out), f"upto=b{upto:012d}{version_id()}"))

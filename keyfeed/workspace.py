@@ -67,21 +67,17 @@ def new_version(base: str, name: str = "v") -> str:
     return posixpath.join(base, f"{name}={version_id()}")
 
 
-def latest_version(spark: SparkSession, base: str, name: str = "v", fmt: str = "parquet") -> str | None:
-    """The newest ``<name>=<id>`` folder under ``base`` holding data files, or None.
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match a path pattern and whose write has finished, which Spark marks with a ``_SUCCESS`` file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(pattern, "_SUCCESS"))
+    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+    return sorted(f.getPath().getParent().toString() for f in found or ())
 
-    Uses the file listing of a read (no data is scanned).
-    """
-    import re
 
-    try:
-        files = spark.read.format(fmt).load(base).inputFiles()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    found = {m.group(1) for f in files for m in [re.search(rf"/{name}=([^/]+)/", f)] if m}
-    return posixpath.join(base, f"{name}={max(found)}") if found else None
+def latest_version(spark: SparkSession, base: str, name: str = "v") -> str | None:
+    """The newest ``<name>=<id>`` folder under ``base`` whose write has finished, or None."""
+    found = complete_folders(spark, posixpath.join(base, f"{name}=*"))
+    return posixpath.join(base, posixpath.basename(found[-1])) if found else None
 
 
 def ship_package_by_value() -> None:

@@ -128,3 +128,100 @@ def test_service_sync_carries_on_from_its_cursor(spark, scratch):
     dated = {r["endpoint_id"] for r in asked if "report_date" in r["request_url"]}
     assert dated == {1}  # the endpoint with a failed page kept having no cursor
     assert {r["endpoint_id"] for r in spark.read.parquet(f"{scratch}/service/failed").collect()} == {2}
+
+
+def newest_first(records: int, stop_at: int | None = None):
+    """A made-up service that lists its records newest first; it fails at one offset if asked to."""
+
+    def answer(url, timeout, run_id=None, skip=None, attempt=1, **_):
+        query = dict(p.split("=", 1) for p in url.split("?", 1)[1].split("&"))
+        if skip == stop_at:
+            return 503, "busy"
+        since = query.get("search", "")[len("report_date:["):][:8]
+        found = [{"recall_number": f"F-{i}", "report_date": f"2025{i // 28 + 1:02d}{i % 28 + 1:02d}"} for i in range(records)]
+        found = [r for r in reversed(found) if r["report_date"] >= since]
+        limit = int(query["limit"])
+        return 200, json.dumps({"meta": {}, "results": found[skip : skip + limit]})
+
+    return answer
+
+
+def test_capped_runs_go_on_at_the_next_page(spark, scratch):
+    """What lies behind the cap is read by the next runs; the date moves when all of it has been read."""
+    from keyfeed.plans import api_sync
+
+    urls, endpoints = {1: "https://one.example/recalls"}, spark.createDataFrame([(1,)], "endpoint_id long")
+    counts, cursors = [], []
+    for records in (30, 30, 30, 30, 33):
+        fetch = paged_api.service_fetch(urls, newest_first(records), limit=5, max_records=10, backoff=0, min_interval=0)
+        counts.append(api_sync.sync_service(spark, endpoints, fetch, f"{scratch}/capped").count())
+        state = api_sync.service_state(spark, f"{scratch}/capped").first()
+        cursors.append((str(state["cursor"]), state["skip"]))
+    assert counts == [10, 20, 30, 30, 33]
+    assert cursors == [("None", 10), ("None", 20), ("None", 30), ("2025-02-02", None), ("2025-02-05", None)]
+
+
+def test_a_long_search_is_saved_as_it_goes(spark, scratch):
+    from keyfeed.plans import api_sync
+
+    urls, endpoints = {1: "https://one.example/recalls"}, spark.createDataFrame([(1,)], "endpoint_id long")
+
+    def sync(service):
+        fetch = paged_api.service_fetch(urls, service, limit=5, max_records=10, backoff=0, min_interval=0)
+        return api_sync.sync_service_to_end(spark, endpoints, fetch, f"{scratch}/long").count()
+
+    assert sync(newest_first(34, stop_at=25)) == 25  # the page fails after three attempts; what came before is kept
+    landed = spark.read.parquet(f"{scratch}/long/landed").count()
+    assert sync(newest_first(34)) == 34
+    assert spark.read.parquet(f"{scratch}/long/landed").count() == landed + 2  # only the pages not read yet
+
+
+def test_one_endpoint_is_asked_at_the_full_rate(spark, monkeypatch):
+    waits = []
+    monkeypatch.setattr(paged_api.time, "sleep", waits.append)
+    settings = paged_api._Settings({"url": "https://one.example/recalls", "limit": 5, "parallel": 4})
+    assert settings.min_interval == 0.25
+    reader = paged_api.PagedApiReader(settings, newest_first(12))
+    list(reader.read(paged_api.InputPartition((None, settings.min_interval * min(4, 1)))))
+    assert waits == [0.25, 0.25]
+
+
+def searchable(records: list[tuple[str, str]]):
+    """A made-up service that knows totals, date ranges and newest-first order."""
+
+    def answer(url, timeout, **_):
+        query = dict(p.split("=", 1) for p in url.split("?", 1)[1].split("&"))
+        since, until = query["search"][len("report_date:["):-1].split("+TO+") if "search" in query else ("", "9")
+        found = [r for r in records if since <= r[1] <= until]
+        if "sort" in query:
+            found = sorted(found, key=lambda r: r[1], reverse=True)
+        if not found:
+            return 404, '{"error": "no matches"}'
+        page = found[int(query["skip"]) :][: int(query["limit"])]
+        meta = {"results": {"total": len(found)}}
+        return 200, json.dumps({"meta": meta, "results": [{"recall_number": n, "report_date": d} for n, d in page]})
+
+    return answer
+
+
+def test_a_stream_goes_on_at_the_next_page(spark, scratch):
+    records = [(f"F-{i}", f"202501{i % 20 + 1:02d}") for i in range(37)]
+
+    def run(service):
+        """One call of a stream that stops after a batch, and how many records each batch so far has landed."""
+        reader = spark.readStream.format(paged_api.register(spark, service)).option("url", "https://api.example/recalls.json")
+        pages = reader.option("limit", 5).option("max_records", 15).option("min_interval", 0).option("backoff", 0).load()
+        query = pages.writeStream.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).format("parquet").start(f"{scratch}/pages")
+        query.awaitTermination()
+        bodies = [r["body"] for r in spark.read.parquet(f"{scratch}/pages").collect()]
+        return [r["recall_number"] for body in bodies for r in json.loads(body)["results"]]
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    sizes = [len(run(searchable(records))) for _ in range(4)]
+    assert sizes == [15, 30, 37, 37]
+    assert sorted(run(searchable(records))) == sorted(n for n, _ in records)
+    # New records come first in the list, so that the old ones move on by two places.
+    records = [("F-late", "20250120"), ("F-new", "20250201"), *records]
+    landed = [run(searchable(records)) for _ in range(3)]
+    assert set(landed[1]) == {n for n, _ in records}
+    assert landed[2] == landed[1]
