@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyfeed.functions.jsontext import is_variant_object, variant_leaf_text, variant_type
+from keyfeed.operators.feed import SYNC_COLUMNS
 from keyfeed.operators.pages import PAGE_COLUMNS, elements, parsed_elements
 from keyfeed.workspace import checkpointed
 
@@ -53,6 +54,11 @@ def _segment(key: str) -> str:
     raise ValueError(f"field name holds both quote characters: {key!r}")
 
 
+def addressable(path: tuple[str, ...]) -> bool:
+    """Whether Spark's path syntax can name this path: no field name may hold both quote characters."""
+    return not any("'" in key and '"' in key for key in path)
+
+
 def path_expr(path: tuple[str, ...]) -> str:
     return "$" + "".join(_segment(k) for k in path)
 
@@ -113,6 +119,11 @@ def discover_leaves(df: DataFrame, v: str = "element") -> list[Leaf]:
     if st is not None:
         _walk(st, (), leaves, mixed, objects)
     while mixed or objects:
+        # Values behind names that no path can name are out of reach; their records are rejected later.
+        leaves += [Leaf(p, "scalar") for p in (*mixed, *objects) if not addressable(p)]
+        mixed, objects = ([p for p in found if addressable(p)] for found in (mixed, objects))
+        if not mixed and not objects:
+            break
         exprs = [F.schema_of_variant_agg(_objects_only(get(root, p))).alias(f"m{i}") for i, p in enumerate(mixed)]
         exprs += [F.max(F.is_variant_null(get(root, p))).alias(f"o{i}") for i, p in enumerate(objects)]
         row = df.agg(*exprs).first()
@@ -187,8 +198,15 @@ def keyed_objects(els: DataFrame, v: str = "element") -> DataFrame:
     return els.where(is_variant_object(e) & (key_t == "STRING") & (key_text != ""))
 
 
-def classify_elements(els: DataFrame, groups: dict[str, list[Leaf]], v: str = "element") -> DataFrame:
-    """Add ``reason`` (NULL when accepted) and ``recall_number`` (when sent as a string) to each element."""
+#: A field name with both quote characters, in the text of a VARIANT's schema.
+_BAD_NAME = "`[^`]*('[^`]*\"|\"[^`]*')[^`]*`"
+
+
+def classify_elements(els: DataFrame, groups: dict[str, list[Leaf]], v: str = "element", bad_names: bool = False) -> DataFrame:
+    """Add ``reason`` (NULL when accepted) and ``recall_number`` (when sent as a string) to each element.
+
+    ``bad_names`` tells that some records have fields that no path can name.
+    """
     e = F.col(v)
     key_t = _key_type(e)
     key_text = F.try_variant_get(e, "$.recall_number", "string")
@@ -196,6 +214,7 @@ def classify_elements(els: DataFrame, groups: dict[str, list[Leaf]], v: str = "e
         F.when(~is_variant_object(e), "not_object")
         .when(F.coalesce(key_t, F.lit("")) != "STRING", "missing_key")
         .when(key_text == "", "missing_key")
+        .when(variant_type(e).rlike(_BAD_NAME) if bad_names else F.lit(False), "bad_name")
         .when(F.size(collision_paths(e, groups)) > 0, "name_collision")
     )
     return els.withColumn("reason", reason).withColumn(KEY, F.when(key_t == "STRING", key_text))
@@ -208,9 +227,10 @@ def split_elements(parsed: DataFrame) -> tuple[DataFrame, DataFrame, list[Leaf]]
     whose body is not a JSON object with a ``results`` array (reason ``bad_body``).
     """
     found = parsed.where("position IS NOT NULL").drop("good")
-    leaves = discover_leaves(keyed_objects(found))
+    every = discover_leaves(keyed_objects(found))
+    leaves = [leaf for leaf in every if addressable(leaf.path)]
     groups = group_by_name(leaves)
-    classified = classify_elements(found, groups)
+    classified = classify_elements(found, groups, bad_names=len(leaves) < len(every))
     accepted = classified.where(F.col("reason").isNull()).drop("reason")
     if any(len(same) > 1 for same in groups.values()):
         # Some paths may occur only in records that were rejected for a collision.
@@ -284,7 +304,7 @@ def flatten_pages(
 def name_collisions(pages: DataFrame) -> DataFrame:
     """(page, position, name) for keyed object records that fill one name from two or more paths."""
     objs = keyed_objects(checkpointed(elements(pages)))
-    groups = group_by_name(discover_leaves(objs))
+    groups = group_by_name([leaf for leaf in discover_leaves(objs) if addressable(leaf.path)])
     hits = objs.select(
         "page_id",
         "position",
@@ -330,7 +350,8 @@ def schema_drift(pages: DataFrame, table_columns: list[str]) -> DataFrame:
 def widened_schema(spark, table: DataFrame, pages: DataFrame) -> DataFrame:
     """The table's columns with their types, then every new flattened name (as string), ascending."""
     _, _, leaves = split_records(pages)
-    names = column_names(list(group_by_name(leaves)))
+    stored = {c: [] for c in table.columns if c not in SYNC_COLUMNS}
+    names = column_names(ordered_names({**stored, **group_by_name(leaves)}, table.columns))
     rows = [(f.name, f.dataType.simpleString()) for f in table.schema.fields]
     have = {f.name for f in table.schema.fields}
     rows += [(n, "string") for n in sorted(n for n in names.values() if n not in have)]

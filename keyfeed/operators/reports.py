@@ -156,3 +156,28 @@ def bar_code_recalls(df: DataFrame, codes_col: str = "product_refs_upc", key: st
         F.count_if(F.col("status") == "On-Going").alias("ongoing"),
         F.array_sort(F.collect_list(key)).alias("recall_numbers"),
     )
+
+
+def counts_in_one_scan(df: DataFrame, sections: dict[str, str | Column], newest_first: tuple[str, ...] = (), total: str | None = None) -> DataFrame:
+    """Counts by several columns from one pass over a table: (section, item, content).
+
+    ``sections`` gives each section's name and the column it counts by, NULLs left out.
+    Items are in the order of ``value_counts``, or by falling value for the sections in
+    ``newest_first``; ``content`` is the row as JSON. ``total`` names a section with the row count.
+    """
+    columns = {name: F.col(c).alias(c) if isinstance(c, str) else c for name, c in sections.items()}
+    narrow = df.select(*columns.values())
+    names = dict(zip(sections, narrow.columns, strict=True))
+    sets = [[F.col(c)] for c in narrow.columns] + ([[]] if total else [])
+    counted = narrow.groupingSets(sets, *narrow.columns).agg(F.count(F.lit(1)).alias("count"), F.grouping_id().alias("__set"))
+    everything = (1 << len(names)) - 1
+    of_set = {section: everything - (1 << (len(names) - 1 - i)) for i, section in enumerate(names)}
+    section, content = F.when(F.col("__set") == everything, total), F.when(F.col("__set") == everything, F.to_json(F.struct(F.col("count").alias("records"))))
+    for name, number in of_set.items():
+        section = section.when(F.col("__set") == number, name)
+        content = content.when(F.col("__set") == number, F.to_json(F.struct(names[name], "count")))
+    value = F.coalesce(*narrow.columns)
+    falling = F.col("__set").isin([of_set[name] for name in newest_first])
+    order = [F.when(~falling, F.col("count")).desc(), F.when(falling, value).desc(), value.asc()]
+    item = F.row_number().over(Window.partitionBy("__set").orderBy(*order))  # one row per value of a column
+    return counted.where(value.isNotNull() | (F.col("__set") == everything)).select(section.alias("section"), item.alias("item"), content.alias("content"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfeed.operators import conformance, profile, recalls, reports, search
-from keyfeed.sources.tables import FIELD_RULES, PROJECT_TABLES, RECALL_TABLE, read_table, register_views
+from keyfeed.sources.tables import FIELD_RULES, RECALL_TABLE, read_table, register_views, table_names
 
 
 def _table(spark: SparkSession, root: str) -> DataFrame:
@@ -401,51 +401,47 @@ def _section(name: str, df: DataFrame) -> DataFrame:
     return rows.select(F.lit(name).alias("section"), item.alias("item"), "content")
 
 
-def _report(sections: list[tuple[str, DataFrame]]) -> DataFrame:
+def _report(order: list[str], counts: DataFrame, sections: dict[str, DataFrame]) -> DataFrame:
     """All sections, one below the other: (section_order, section, item, content)."""
-    parts = [_section(name, df).select(F.lit(i).alias("section_order"), "*") for i, (name, df) in enumerate(sections)]
-    return reduce(DataFrame.unionByName, parts)
+    rows = reduce(DataFrame.unionByName, (_section(name, df) for name, df in sections.items()), counts)
+    place = F.array_position(F.lit(order), F.col("section")) - 1
+    return rows.select(place.cast("int").alias("section_order"), "section", "item", "content")
 
 
 def overview_report(spark, root):
     """The overview report: tables, columns, row count, a sample with its filled cells,
     class and status counts, newest records and the nested-reference columns.
 
-    Each section is its own small aggregate; the report is their union as rows
-    of (section_order, section, item, content JSON).
+    All counts come from one scan; the report is a union of rows
+    (section_order, section, item, content JSON).
     """
     t = _table(spark, root)
     sample = reports.sample_rows(t)
-    return _report(
-        [
-            ("tables", spark.createDataFrame([(name,) for name in PROJECT_TABLES], "table_name string")),
-            ("columns", profile.describe(spark, t)),
-            ("record_count", reports.record_count(t)),
-            ("sample", sample),
-            ("sample_cells", profile.nonblank_cells(sample)),
-            ("by_classification", reports.value_counts(t, "classification")),
-            ("by_status", reports.value_counts(t, "status")),
-            ("recent_records", reports.recent_records(t)),
-            ("prefixed_columns", profile.prefix_columns(spark, t, "product_refs_")),
-        ]
-    )
+    counts = reports.counts_in_one_scan(t, {"by_classification": "classification", "by_status": "status"}, total="record_count")
+    order = ["tables", "columns", "record_count", "sample", "sample_cells", "by_classification", "by_status", "recent_records", "prefixed_columns"]
+    return _report(order, counts, {
+        "tables": spark.createDataFrame([(name,) for name in table_names(spark, root)], "table_name string"),
+        "columns": profile.describe(spark, t),
+        "sample": sample,
+        "sample_cells": profile.nonblank_cells(sample),
+        "recent_records": reports.recent_records(t),
+        "prefixed_columns": profile.prefix_columns(spark, t, "product_refs_"),
+    })
 
 
 def breakdown_report(spark, root):
     """The breakdown report: columns, top states, counts by product type, initiator and
-    year, newest descriptions and leftover JSON text."""
+    year, newest descriptions and leftover JSON text. All counts come from one scan."""
     t = _table(spark, root)
-    return _report(
-        [
-            ("columns", profile.describe(spark, t)),
-            ("top_states", reports.value_counts(t, "state", top=10)),
-            ("by_product_type", reports.value_counts(t, "product_type")),
-            ("by_initiator", reports.value_counts(t, "voluntary_mandated")),
-            ("by_year", reports.count_by_year(t)),
-            ("recent_descriptions", reports.recent_descriptions(t)),
-            ("residual_json", profile.residual_json(t)),
-        ]
-    )
+    columns = {"top_states": "state", "by_product_type": "product_type", "by_initiator": "voluntary_mandated",
+               "by_year": F.substring("report_date", 1, 4).alias("year")}
+    counts = reports.counts_in_one_scan(t, columns, newest_first=("by_year",)).where("section != 'top_states' OR item <= 10")
+    order = ["columns", "top_states", "by_product_type", "by_initiator", "by_year", "recent_descriptions", "residual_json"]
+    return _report(order, counts, {
+        "columns": profile.describe(spark, t),
+        "recent_descriptions": reports.recent_descriptions(t),
+        "residual_json": profile.residual_json(t),
+    })
 
 
 def classification_from_text(spark, root):

@@ -28,6 +28,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def table_names(spark: SparkSession, root: str) -> list[str]:
+    """The tables that lie under a folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, "*"))
+    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+    return sorted(f.getPath().getName().removesuffix(".parquet") for f in found or ())
+
+
 def register_views(spark: SparkSession, root: str, names=PROJECT_TABLES) -> list[str]:
     """Register each table as a temporary view under its own name."""
     for name in names:

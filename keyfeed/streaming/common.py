@@ -85,20 +85,21 @@ def _snapshot(spark: SparkSession, out: str) -> tuple[str | None, int]:
     return found, int(found.rsplit("=", 1)[1][1:13]) if found else -1
 
 
-def read_changes(spark: SparkSession, out: str, schema: str | None = None) -> DataFrame:
+def read_changes(spark: SparkSession, out: str, schema: str | None = None, before: int | None = None) -> DataFrame:
     """Current change rows: the newest compacted snapshot plus every batch written after it.
 
-    Columns a later batch added are NULL in older rows.
+    Columns a later batch added are NULL in older rows. With ``before``, batches from that one on are left out.
     """
     snapshot_dir, done = _snapshot(spark, out)
+    wanted = F.lit(True) if before is None else F.col("batch") < before
     if snapshot_dir is None:
-        return read_batches(spark, out, schema).drop("batch")
+        return read_batches(spark, out, schema and f"{schema}, batch bigint").where(wanted).drop("batch")
     snapshot = spark.read.parquet(snapshot_dir)
     try:
         later = read_batches(spark, out, after=done)
     except LookupError:
         return snapshot
-    return snapshot.unionByName(later.drop("batch"), allowMissingColumns=True)
+    return snapshot.unionByName(later.where(wanted).drop("batch"), allowMissingColumns=True)
 
 
 def compact(spark: SparkSession, out: str, key: str, order: list[str], upto: int) -> None:

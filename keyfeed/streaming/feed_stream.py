@@ -3,25 +3,21 @@
 The latest version of a key is the newest by arrival order over all batches, so
 a late-read older arrival never wins and no correction is ever dropped. Batches
 write only the keys they hold; readers merge them, and every few batches the
-changes are folded into a snapshot. The class counts keep each key's class in the
-state store; for a table-sized state use the RocksDB provider.
+changes are folded into a snapshot. The class counts come from joins of each batch with
+these versions, so no state is kept outside the written files.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyfeed.operators.feed import ARRIVAL_ORDER, KEY, flatten_struct_column, latest_per_key, stamp
 from keyfeed.operators.merge import upsert_newest
 from keyfeed.plans.sync import write_version
 from keyfeed.sources.tables import RECALL_FEED, RECALL_TABLE, read_table
 from keyfeed.streaming.common import compact, read_batches, read_changes, run_until_caught_up, stream_table, write_batch
-from keyfeed.workspace import new_job_dir, ship_package_by_value, sub
+from keyfeed.workspace import checkpointed, new_job_dir, sub
 
 
 def run_latest_per_key(
@@ -95,107 +91,59 @@ def stream_feed_upsert(
 
 # ---- maintained class counts ------------------------------------------------------
 
-_STATE = "is_feed boolean, fetched_at timestamp_ntz, run_id bigint, page_skip bigint, position int, cls string"
-_DELTA = "classification string, delta bigint"
-_ORDER = ["is_feed", "fetched_at", "run_id", "page_skip", "position"]
-
-
-def _plain(v):
-    """A pandas/numpy scalar as a plain Python value (missing -> None)."""
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v.item() if hasattr(v, "item") else v
+_VERSIONS = "recall_number string, fetched_at timestamp_ntz, run_id bigint, page_skip bigint, position int, classification string"
+_COUNTS = "classification string, count bigint, batch bigint"
 
 
-def _later(a: tuple, b: tuple) -> bool:
-    """Arrival order comparison; table rows (is_feed false, no order) come before every arrival."""
-    if a[0] != b[0]:
-        return bool(a[0]) and not b[0]
-    if not a[0]:
-        return False
-    return a[1:] > b[1:]
+def class_changes(new: DataFrame, seen: DataFrame, table: DataFrame) -> DataFrame:
+    """What new versions change in the count of each class, as (classification, count).
 
+    ``new`` holds one row per key. A key's class so far is that of its newest version in
+    ``seen``, or else that of its row in ``table``; a version older than that changes nothing.
+    """
+    order = F.struct(*ARRIVAL_ORDER)
+    latest = latest_per_key(seen.join(new.select(KEY), KEY, "left_semi")).select(KEY, order.alias("at"), F.col("classification").alias("seen"))
+    both = new.join(latest, KEY, "left").join(table.select(KEY, F.col("classification").alias("stored")), KEY, "left")
+    newer = both.where(F.col("at").isNull() | (order > F.col("at")))
+    before = F.when(F.col("at").isNull(), F.col("stored")).otherwise(F.col("seen"))
+    steps = [F.struct(before.alias("classification"), F.lit(-1).alias("count")), F.struct("classification", F.lit(1).alias("count"))]
+    return newer.select(F.inline(F.array(*steps))).where("classification IS NOT NULL").groupBy("classification").agg(F.sum("count").alias("count"))
 
-def _class_deltas(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per key: if a newer version arrived, -1 for the class it had and +1 for its new class.
 
-    The key's rows arrive as Arrow-sized chunks; only the newest row so far is
-    kept, so memory does not grow with the number of rows of a hot key.
-    """
-    newest, new_order = None, None
-    for chunk in pdfs:
-        if chunk.empty:
-            continue
-        top = chunk.sort_values(_ORDER, kind="mergesort").iloc[-1]
-        order = tuple(_plain(top[c]) for c in _ORDER)
-        if new_order is None or _later(order, new_order):
-            newest, new_order = top, order
-    if newest is None:
-        return
-    out = []
-    if state.exists:
-        old = state.get
-        old_order = tuple(old[:5])
-        if not _later(new_order, old_order):
-            return
-        if old[5] is not None:
-            out.append((old[5], -1))
-    cls = newest["classification"]
-    cls = None if pd.isna(cls) else cls
-    if cls is not None:
-        out.append((cls, 1))
-    state.update((*new_order, cls))
-    if out:
-        yield pd.DataFrame(out, columns=["classification", "delta"])
-
-
-def stream_count_by_classification(spark, root, job_dir: str | None = None, max_files_per_trigger: int | None = None):
+def stream_count_by_classification(
+    spark, root, job_dir: str | None = None, max_files_per_trigger: int | None = None, compact_every: int = 10
+):
     """Hazard-class counts of the synced table, kept current while the feed streams in.
 
-    The table's own rows enter the stream first as the oldest versions, so the
-    per-key state knows every key's current class. Each batch turns version
-    changes into +1/-1 deltas, adds them to the previous batch's counts and
-    writes the running counts under its batch id (checkpointed counts).
+    Each batch compares its keys' newest versions with those before, adds what changes to
+    the counts of the previous batch and writes both under its batch id. A batch that is
+    done again reads only what earlier batches wrote, so it gives the same counts.
     """
     job_dir = job_dir or new_job_dir(spark, "stream_count_by_classification")
-    ship_package_by_value()
-    counts_dir = sub(job_dir, "counts")
-    order_cols = [F.col(c) for c in ARRIVAL_ORDER]
-    base = stream_table(spark, root, RECALL_TABLE, max_files_per_trigger).select(
-        KEY,
-        F.lit(False).alias("is_feed"),
-        F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
-        F.lit(None).cast("bigint").alias("run_id"),
-        F.lit(None).cast("bigint").alias("page_skip"),
-        F.lit(None).cast("int").alias("position"),
-        "classification",
-    )
-    feed = stream_table(spark, root, RECALL_FEED, max_files_per_trigger).where(F.col(KEY).isNotNull()).select(
-        KEY, F.lit(True).alias("is_feed"), *order_cols, "classification"
-    )
-    deltas = base.unionByName(feed).groupBy(KEY).applyInPandasWithState(
-        _class_deltas, _DELTA, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    versions, counts = sub(job_dir, "versions"), sub(job_dir, "counts")
+    table = read_table(spark, root, RECALL_TABLE).select(KEY, "classification")
+    at_first = table.where("classification IS NOT NULL").groupBy("classification").count()
+    columns = [KEY, *ARRIVAL_ORDER, "classification"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        step = batch.groupBy("classification").agg(F.sum("delta").alias("delta"))
-        if batch_id > 0:
-            prev = read_batches(spark, counts_dir).where(F.col("batch") == batch_id - 1).select("classification", F.col("count").alias("delta"))
-            step = prev.unionByName(step).groupBy("classification").agg(F.sum("delta").alias("delta"))
-        total = step.select("classification", F.col("delta").cast("bigint").alias("count"))
-        write_batch(total, counts_dir, batch_id)
+        if batch_id > 0 and batch_id % compact_every == 0:
+            compact(spark, versions, KEY, list(ARRIVAL_ORDER), batch_id - 1)
+        new = checkpointed(latest_per_key(batch.select(columns)))
+        changes = class_changes(new, read_changes(spark, versions, _VERSIONS, before=batch_id), table)
+        before = read_batches(spark, counts, _COUNTS, batch_id - 2).where(F.col("batch") == batch_id - 1).drop("batch") if batch_id else at_first
+        total = before.unionByName(changes).groupBy("classification").agg(F.sum("count").alias("count"))
+        write_batch(new, versions, batch_id)
+        write_batch(total, counts, batch_id)
 
     q = (
-        deltas.writeStream.outputMode("append")
-        .option("checkpointLocation", sub(job_dir, "checkpoint"))
+        stream_table(spark, root, RECALL_FEED, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", sub(job_dir, "checkpoint"))
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
     run_until_caught_up(q)
-    counts = read_batches(spark, counts_dir, "classification string, count bigint, batch bigint")
-    last = counts.agg(F.max("batch")).first()[0]
-    final = counts.where((F.col("batch") == last) & (F.col("count") > 0))
+    written = read_batches(spark, counts, _COUNTS)
+    last = written.agg(F.max("batch")).first()[0]
+    final = at_first if last is None else written.where((F.col("batch") == last) & (F.col("count") > 0)).drop("batch")
     return final.select("classification", "count").orderBy(F.desc("count"), F.asc("classification"))

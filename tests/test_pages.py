@@ -174,3 +174,22 @@ def test_one_odd_record_spoils_nothing(spark):
     assert got["F-1"]["k"] == "b"
     assert (got["F-2"]["status"], got["F-2"]["Status_3"], got["F-3"]["STATUS_2"]) == ("y", "x", "z")
     assert (got["F-3"]["r"], got["F-4"]["r"], got["F-4"]["r_x"]) == (None, None, "1")
+
+
+def test_a_field_that_cannot_be_named_rejects_its_record_only(spark):
+    rows = [page(1, [{"recall_number": "F-1", "x": 1}, {"recall_number": "F-2", "it's \"odd\"": 1}, {"recall_number": "F-3", "in": {"a'\"": {"b": 1}}}, {"recall_number": "F-4", "it's": 2}])]
+    pages = spark.createDataFrame(rows, SCHEMA)
+    accepted, rejected, leaves = flat_ops.split_records(pages)
+    assert {r["recall_number"]: r["reason"] for r in rejected.collect()} == {"F-2": "bad_name", "F-3": "bad_name"}
+    flat = flat_ops.flatten(accepted, [], leaves=leaves)
+    assert sorted(flat.columns) == ["it's", "recall_number", "x"] and flat.count() == 2
+    assert flat_ops.name_collisions(pages).count() == 0
+
+
+def test_the_widened_schema_names_the_columns_that_a_sync_writes(spark):
+    pages = spark.createDataFrame([page(1, [{"recall_number": "F-1", "Status": "x", "status": "y", "New": 1}, {"recall_number": "F-2", "STATE": "z"}])], SCHEMA)
+    table = spark.createDataFrame([], "recall_number string, status string, state string, _synced_at timestamp_ntz, _deleted boolean")
+    names = [r["column_name"] for r in flat_ops.widened_schema(spark, table, pages).orderBy("position").collect()]
+    assert names == [*table.columns, "New", "STATE_2", "Status_2"]
+    flat = flat_ops.flatten_pages(pages, table.columns, declared=("status", "state"))
+    assert set(flat.columns) - {"page_id", "position"} == set(names) - {"_synced_at", "_deleted"}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import shutil
 
 from pyspark.sql import functions as F
@@ -133,3 +135,55 @@ def test_compacted_streams_equal_batch_jobs(spark, data_dir, scratch):
     synced = page_stream.sync_stream_checkpointed(spark, root, job_dir=page_job, max_files_per_trigger=1, compact_every=2)
     assert os.path.isdir(f"{page_job}/changes_compacted")
     assert _rows(synced) == _rows(sync_plans.sync_pages_full(spark, src, job_dir=f"{scratch}/b2"))
+
+
+def test_counts_over_many_batches_and_restarts(spark, data_dir, scratch):
+    """Small batches in no order of time, a restart over new files, and a batch that is done twice."""
+    import os
+
+    from keyfeed.operators.reports import value_counts
+
+    src, root, job = f"{data_dir}/odd", f"{scratch}/root", f"{scratch}/counts"
+    os.makedirs(root)
+    _copy_tables(spark, src, root, ["recall_table"])
+    feed = spark.read.parquet(f"{src}/recall_feed.parquet")
+    feed.where("arrival_id % 3 != 0").repartition(5).write.parquet(f"{root}/recall_feed.parquet")
+    real, failed = feed_stream.write_batch, []
+
+    def fail_once(df, out, batch_id):
+        if batch_id == 2 and out.endswith("counts") and not failed:
+            failed.append(batch_id)
+            raise OSError("made up for the test")
+        real(df, out, batch_id)
+
+    feed_stream.write_batch = fail_once
+    options = {"job_dir": job, "max_files_per_trigger": 1, "compact_every": 3}
+    try:
+        with pytest.raises(Exception, match="made up for the test"):
+            feed_stream.stream_count_by_classification(spark, root, **options)
+    finally:
+        feed_stream.write_batch = real
+    feed_stream.stream_count_by_classification(spark, root, **options)
+    feed.where("arrival_id % 3 = 0").repartition(2).write.mode("append").parquet(f"{root}/recall_feed.parquet")
+    streamed = feed_stream.stream_count_by_classification(spark, root, **options)
+    table = sync_plans.sync_feed_full(spark, src, job_dir=f"{scratch}/batch")
+    assert rows_of(streamed) == rows_of(value_counts(table, "classification"))
+
+
+def test_a_batch_or_snapshot_that_was_cut_short_does_not_count(spark, scratch):
+    import os
+
+    from keyfeed.streaming import common
+
+    def rows(n):
+        return spark.createDataFrame([(k, n) for k in "ab"], "k string, n int")
+
+    for batch in range(3):
+        common.write_batch(rows(batch), f"{scratch}/out", batch)
+    common.compact(spark, f"{scratch}/out", "k", ["n"], 1)
+    common.write_batch(rows(99), f"{scratch}/out", 2)
+    newest = max((e.path for e in os.scandir(f"{scratch}/out/batch={2:012d}") if "batch_try" in e.name))
+    os.remove(f"{newest}/_SUCCESS")
+    rows(77).write.parquet(f"{scratch}/out_compacted/upto=b{5:012d}v9")
+    os.remove(f"{scratch}/out_compacted/upto=b{5:012d}v9/_SUCCESS")
+    assert sorted(r["n"] for r in common.read_changes(spark, f"{scratch}/out").collect()) == [1, 1, 2, 2]
