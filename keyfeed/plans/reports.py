@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyfeed.operators import conformance, profile, recalls, reports, search
-from keyfeed.sources.tables import FIELD_RULES, RECALL_TABLE, read_table, register_views, table_names
+from keyfeed.operators import conformance, profile, reach, recalls, reports, search
+from keyfeed.sources.tables import FIELD_RULES, RECALL_NOTICES, RECALL_TABLE, read_table, register_views, table_names
 
 
 def _table(spark: SparkSession, root: str) -> DataFrame:
@@ -449,3 +449,18 @@ def classification_from_text(spark, root):
     from keyfeed.operators import classify
 
     return classify.classify_missing(_table(spark, root))
+
+
+def classification_of_notices(spark, root):
+    """Hazard class of notices that have none yet, learned from the text of those that have one."""
+    from keyfeed.operators import classify
+
+    return classify.classify_missing(read_table(spark, root, RECALL_NOTICES), key="notice_id")
+
+
+# ---- distribution ---------------------------------------------------------------
+
+
+def recalls_by_reached_state(spark, root):
+    """Recalls whose products reached each US state, read from the free text on distribution."""
+    return reach.recalls_by_state(_table(spark, root))

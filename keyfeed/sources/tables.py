@@ -16,6 +16,7 @@ RECALL_FEED = "recall_feed"
 RECALL_PAGES = "recall_pages"
 SYNC_RUNS = "sync_runs"
 FIELD_RULES = "field_rules"
+RECALL_NOTICES = "recall_notices"
 
 PROJECT_TABLES = (RECALL_TABLE, RECALL_FEED, RECALL_PAGES, SYNC_RUNS, FIELD_RULES)
 

@@ -4,12 +4,13 @@ The latest version of a key is the newest by arrival order over all batches, so
 a late-read older arrival never wins and no correction is ever dropped. Batches
 write only the keys they hold; readers merge them, and every few batches the
 changes are folded into a snapshot. The class counts come from joins of each batch with
-these versions, so no state is kept outside the written files.
+these versions, and alerts from joins with the alerts so far, so no state is kept
+outside the written files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfeed.operators.feed import ARRIVAL_ORDER, KEY, flatten_struct_column, latest_per_key, stamp
@@ -147,3 +148,64 @@ def stream_count_by_classification(
     last = written.agg(F.max("batch")).first()[0]
     final = at_first if last is None else written.where((F.col("batch") == last) & (F.col("count") > 0)).drop("batch")
     return final.select("classification", "count").orderBy(F.desc("count"), F.asc("classification"))
+
+
+# ---- alerts ---------------------------------------------------------------------
+
+ALERT_CLASS = "Class I"
+ALERT_COLUMNS = (KEY, "arrival_id", "fetched_at", "recalling_firm", "product_description", "reason_for_recall", "distribution_pattern")
+_ALERT_ORDER = (*ARRIVAL_ORDER, "arrival_id")
+
+
+def new_alerts(batch: DataFrame, raised: DataFrame, table: DataFrame, batch_id: int) -> DataFrame:
+    """What a batch of arrivals adds to the alerts: new ones, and corrections of those in ``raised``.
+
+    A recall is alerted on when an arrival gives it the most serious class and ``table`` doesn't
+    hold it with that class. The alert tells of the first such arrival. Where an
+    earlier one is read later, a row with ``corrects`` set takes the place of the
+    alert, so of a recall's rows the one with the highest ``revision`` counts.
+    """
+    known = table.where(F.col("classification") == ALERT_CLASS).select(KEY)
+    serious = batch.where((F.col("classification") == ALERT_CLASS) & F.col(KEY).isNotNull())
+    in_order = Window.partitionBy(KEY).orderBy(*_ALERT_ORDER)
+    first = serious.withColumn("__rn", F.row_number().over(in_order)).where("__rn = 1").drop("__rn")
+    first = first.join(known, KEY, "left_anti")
+    at = F.struct(*_ALERT_ORDER)
+    before = latest_per_key(raised, KEY, ("revision",)).select(KEY, at.alias("at"))
+    return (
+        first.join(before, KEY, "left")
+        .where(F.col("at").isNull() | (at < F.col("at")))
+        .select(*dict.fromkeys((*ALERT_COLUMNS, *_ALERT_ORDER)), F.col("at").isNotNull().alias("corrects"), F.lit(batch_id).cast("bigint").alias("revision"))
+    )
+
+
+def stream_class_i_alerts(
+    spark, root, job_dir: str | None = None, max_files_per_trigger: int | None = None, compact_every: int = 10
+):
+    """One alert for each recall that newly becomes Class I while the feed streams in.
+
+    Each batch writes its new alerts and corrections under its batch id. A batch that is
+    done again reads only what earlier batches wrote, so it raises the same alerts, and
+    readers count its newest attempt only.
+    """
+    job_dir = job_dir or new_job_dir(spark, "stream_class_i_alerts")
+    alerts = sub(job_dir, "alerts")
+    table = read_table(spark, root, RECALL_TABLE).select(KEY, "classification")
+    feed = read_table(spark, root, RECALL_FEED)
+    schema = new_alerts(feed, feed.withColumn("revision", F.lit(0)), table, 0).schema
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and batch_id % compact_every == 0:
+            compact(spark, alerts, KEY, ["revision"], batch_id - 1)
+        write_batch(new_alerts(batch, read_changes(spark, alerts, fields, before=batch_id), table, batch_id), alerts, batch_id)
+
+    q = (
+        stream_table(spark, root, RECALL_FEED, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", sub(job_dir, "checkpoint"))
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_caught_up(q)
+    return latest_per_key(read_changes(spark, alerts, fields), KEY, ("revision",)).select(*ALERT_COLUMNS)
