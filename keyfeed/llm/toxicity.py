@@ -28,6 +28,8 @@ WIDTHS, FILTERS = (1, 2, 3), 16
 #: Lengths of the word beginnings that have vectors of their own.
 BEGINNINGS = range(4, 9)
 _PARTS = len(BEGINNINGS) + 1
+#: A word, or a beginning of words, is learned if so many of the training texts have it. Others say nothing.
+LEAST_TEXTS = 6
 #: Empty rows between texts, so that no filter spans two of them.
 _GAP = max(WIDTHS) - 1
 
@@ -78,7 +80,7 @@ class TextNet:
 
     def __init__(self, seed: int = 7) -> None:
         random = np.random.default_rng(seed)
-        self.table = random.normal(0, 0.1, (ROWS, SIZE)).astype(np.float32)
+        self.table = random.normal(0, 0.02, (ROWS, SIZE)).astype(np.float32)
         self.table[0] = 0
         self.filters = [random.normal(0, 0.3, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS]
         self.bias = np.zeros(len(WIDTHS) * FILTERS, np.float32)
@@ -139,6 +141,11 @@ def _train(net: TextNet, texts: Sequence[str], toxic: np.ndarray, epochs: int, b
     words = _Words()
     each = [_numbered([text], words)[0] for text in texts]
     rows = words.rows()
+    having = np.zeros(ROWS, np.int64)
+    for numbers in each:
+        having[np.unique(rows[numbers])] += 1
+    net.table[having < LEAST_TEXTS] = 0
+    rows = np.where(having[rows] < LEAST_TEXTS, 0, rows)
     weight = np.where(toxic == 1, 0.5 / max(toxic.mean(), 1e-6), 0.5 / max(1 - toxic.mean(), 1e-6))
     random = np.random.default_rng(1)
     seen = {name: np.full_like(getattr(net, name), 1e-3) for name in ("table", "bias", "out", "level")}
