@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfeed.llm.text_columns import text_function
-from keyfeed.workspace import ship_package
+from keyfeed.table_versions import broadcast_limit
+from keyfeed.workspace import checkpointed, ship_package
 
 BUCKETS = 1 << 16
 #: Features of the corpus that count as trusted beforehand, so that rare ones say little.
@@ -122,24 +123,25 @@ def fit_trust(
     trusted: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    max_trusted: int = 20_000,
     tail: float = 0.005,
 ) -> TrustModel:
     """Learns what sets trusted documents apart from the corpus.
 
-    ``trusted`` holds ids of trusted documents; at most ``max_trusted`` of them, in
-    the order of their hash, are used. Half of these give the trusted multinomial,
+    ``trusted`` holds ids of trusted documents. Half of these give the trusted multinomial,
     the other half the least score: half as far again below their median as the
     score that all but the share ``tail`` of them reach, so that good documents stay.
+    Their ids are broadcast if they fit under the session's threshold, else joined by a shuffle.
     The corpus multinomial covers all documents. Without trusted documents every
     document scores 0 and is kept.
     """
     ship_package(docs.sparkSession)
-    order = F.xxhash64(id_col)
-    chosen = trusted.select(id_col).dropna().distinct().orderBy(order, id_col).limit(max_trusted)
-    chosen = chosen.withColumn("use", F.when(F.pmod(F.xxhash64(F.lit(1), id_col), F.lit(2)) == 0, "fit").otherwise("check"))
+    half = F.when(F.pmod(F.xxhash64(F.lit(1), id_col), F.lit(2)) == 0, "fit").otherwise("check")
+    chosen = checkpointed(trusted.select(id_col).dropna().distinct().withColumn("use", half))
+    size = F.sum(F.octet_length(F.col(id_col).cast("string")) + 48)
+    if (chosen.agg(size).first()[0] or 0) <= broadcast_limit(docs.sparkSession):
+        chosen = F.broadcast(chosen)
     texts = docs.select(F.col(id_col), F.col(text_col).alias("text"))
-    marked = texts.join(F.broadcast(chosen), id_col, "left").select("text", "use")  # at most max_trusted ids
+    marked = texts.join(chosen, id_col, "left").select("text", "use")
     counted = marked.mapInArrow(_count_features, "bucket bigint, corpus bigint, trusted bigint")
     totals = counted.groupBy("bucket").agg(F.sum("corpus"), F.sum("trusted")).collect()  # at most BUCKETS rows
     corpus, good = np.ones(BUCKETS), np.ones(BUCKETS)
@@ -152,7 +154,7 @@ def fit_trust(
     good = (good - 1 + SMOOTHING * share) / (good.sum() - BUCKETS + SMOOTHING)
     ratios = np.log(good / share).astype(np.float32)
     scored = text_function(lambda texts: ((score(t, ratios),) for t in texts), "score double")
-    check = texts.join(F.broadcast(chosen.where("use = 'check'")), id_col).select(scored("text")["score"].alias("score"))
+    check = texts.join(chosen, id_col).where("use = 'check'").select(scored("text")["score"].alias("score"))
     quantiles = check.agg(F.percentile_approx("score", [0.5, tail], 10_000)).first()[0]
     if quantiles is None:
         return TrustModel(ratios, -np.inf)

@@ -127,3 +127,25 @@ def test_likeness_follows_shared_phrases():
 
     share = len(phrases(a) & phrases(b)) / len(phrases(a) | phrases(b))
     assert abs(lz_fingerprint.likeness(*map(lz_fingerprint.fingerprint, (a, b))) - share) < 0.15
+
+
+def test_fingerprint_by_brute_force():
+    """Phrases one by one, each hashed by itself in plain integers."""
+
+    def plain_fingerprint(text):
+        phrases, phrase = [], ""
+        for char in text:
+            phrase += char
+            if phrase not in phrases:
+                phrases.append(phrase)
+                phrase = ""
+        slots = {}
+        for found in {*phrases, phrase} - {""}:
+            value = sum((ord(c) + 1) * pow(0x9E3779B97F4A7C15, i, 2**64) for i, c in enumerate(found)) % 2**64
+            for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53, 1):
+                value = (value ^ value >> 33) * factor % 2**64
+            slots[value >> 57] = min(value, slots.get(value >> 57, value))
+        return "".join(f"{min(slots[i] & 0xFFFF, 0xFFFE) if i in slots else 0xFFFF:04x}" for i in range(128))
+
+    for text in ("", "a", "aaaaaaa", "é日本é日本", "ab" * 40, *(sentence(i, 5 + 20 * i) for i in range(8))):
+        assert lz_fingerprint.fingerprint(text) == plain_fingerprint(text)

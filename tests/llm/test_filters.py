@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import time
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -45,6 +47,45 @@ def test_trusted_texts_stay_and_others_go(spark):
     assert not [i for i in kept if i >= 1000]
 
 
+def test_trust_by_brute_force(spark):
+    """Ratios and least score from plain counts over all trusted documents, also where their ids are shuffled."""
+    rows = [(i, sentence(i, 25 + i % 9), i % 3 == 0) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    halves = {r[0]: r[1] % 2 for r in docs.selectExpr("doc_id", "pmod(xxhash64(1, doc_id), 2)").collect()}
+
+    def buckets(text):
+        hashes = [zlib.crc32(token.encode()) for token in re.findall(r"\w+|[^\w\s]+", text)]
+        return [h % 65536 for h in hashes] + [((a * 0x9E3779B1 + b) % 2**64 >> 7) % 65536 for a, b in zip(hashes, hashes[1:])]
+
+    corpus, good = Counter(range(65536)), Counter()
+    for i, text, trusted in rows:
+        corpus.update(buckets(text))
+        if trusted and halves[i] == 0:
+            good.update(buckets(text))
+
+    def ratio(bucket):
+        share = corpus[bucket] / corpus.total()
+        return math.log((good[bucket] + 655360 * share) / (good.total() + 655360) / share)
+
+    def plain_score(text):
+        return sum(map(ratio, buckets(text))) / len(buckets(text))
+
+    checked = sorted(plain_score(text) for i, text, trusted in rows if trusted and halves[i] == 1)
+    middle, low = checked[math.ceil(len(checked) / 2) - 1], checked[0]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for threshold in (limit, "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            model = quality.fit_trust(docs, docs.where("good"))
+            assert math.isclose(model.least, middle - 1.5 * (middle - low), abs_tol=1e-5)
+            for r in quality.apply_rules(docs, model).collect():
+                score = plain_score(rows[r["doc_id"]][1])
+                assert math.isclose(r["trust"], score, abs_tol=1e-5)
+                assert r["kept"] == (not r["base_failed"] and r["trust"] >= model.least)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_rules_without_trusted_documents_and_odd_rows(spark):
     docs = odd_documents(spark)
     model = quality.fit_trust(docs, docs.limit(0))
@@ -95,6 +136,34 @@ def test_a_text_scores_the_same_in_any_batch():
     assert np.allclose(net.scores(texts), alone, atol=1e-5)
 
 
+def test_network_by_plain_loops():
+    """Every filter at every word of a text, one number at a time."""
+    net = toxicity.TextNet(seed=3)
+    net.table *= 30
+    net.bias += 0.1
+
+    def vector(word):
+        plain = word.lower().strip("\"'()[]{}.,;:!?#*$%&|<>-_/")
+        parts = [plain] + [f"{plain[:n]}-" for n in range(4, 9) if len(plain) > n] if plain else []
+        return sum((net.table[zlib.crc32(part.encode()) % 65535 + 1] for part in parts), np.zeros(16))
+
+    def plain_score(text):
+        vectors = [vector(word) for word in text.split() or [""]]
+        log_odds = float(net.level[0])
+        for width, filters in zip((1, 2, 3), net.filters, strict=True):
+            for k in range(16):
+                found = [
+                    sum(float(filters[j, :, k] @ vectors[at + j]) for j in range(width) if at + j < len(vectors))
+                    for at in range(len(vectors))
+                ]
+                number = (width - 1) * 16 + k
+                log_odds += max(0.0, max(found) + float(net.bias[number])) * float(net.out[number])
+        return 1 / (1 + math.exp(-log_odds))
+
+    texts = ["", "  ", "one", "Wonderful, WONDERFUL things!", "... !!", *(sentence(i, 3 * i + 1) for i in range(12))]
+    assert np.allclose(net.scores(texts), list(map(plain_score, texts)), atol=1e-4)
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
