@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfeed.llm.text_columns import text_function
-from keyfeed.table_versions import broadcast_limit
 from keyfeed.workspace import checkpointed, ship_package
 
 BUCKETS = 1 << 16
@@ -124,13 +123,15 @@ def fit_trust(
     id_col: str = "doc_id",
     text_col: str = "text",
     tail: float = 0.005,
+    broadcast_bytes: int = 200 << 20,
 ) -> TrustModel:
     """Learns what sets trusted documents apart from the corpus.
 
     ``trusted`` holds ids of trusted documents. Half of these give the trusted multinomial,
     the other half the least score: half as far again below their median as the
     score that all but the share ``tail`` of them reach, so that good documents stay.
-    Their ids are broadcast if they fit under the session's threshold, else joined by a shuffle.
+    Their ids are broadcast if they take at most ``broadcast_bytes``; beyond that, ids and
+    texts are shuffled, which gives the same model.
     The corpus multinomial covers all documents. Without trusted documents every
     document scores 0 and is kept.
     """
@@ -138,7 +139,7 @@ def fit_trust(
     half = F.when(F.pmod(F.xxhash64(F.lit(1), id_col), F.lit(2)) == 0, "fit").otherwise("check")
     chosen = checkpointed(trusted.select(id_col).dropna().distinct().withColumn("use", half))
     size = F.sum(F.octet_length(F.col(id_col).cast("string")) + 48)
-    if (chosen.agg(size).first()[0] or 0) <= broadcast_limit(docs.sparkSession):
+    if (chosen.agg(size).first()[0] or 0) <= broadcast_bytes:
         chosen = F.broadcast(chosen)
     texts = docs.select(F.col(id_col), F.col(text_col).alias("text"))
     marked = texts.join(chosen, id_col, "left").select("text", "use")

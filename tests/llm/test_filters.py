@@ -74,9 +74,9 @@ def test_trust_by_brute_force(spark):
     middle, low = checked[math.ceil(len(checked) / 2) - 1], checked[0]
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
-        for threshold in (limit, "-1"):
-            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-            model = quality.fit_trust(docs, docs.where("good"))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        for most in (1 << 20, 0):
+            model = quality.fit_trust(docs, docs.where("good"), broadcast_bytes=most)
             assert math.isclose(model.least, middle - 1.5 * (middle - low), abs_tol=1e-5)
             for r in quality.apply_rules(docs, model).collect():
                 score = plain_score(rows[r["doc_id"]][1])
