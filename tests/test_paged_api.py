@@ -161,6 +161,32 @@ def test_capped_runs_go_on_at_the_next_page(spark, scratch):
     assert cursors == [("None", 10), ("None", 20), ("None", 30), ("2025-02-02", None), ("2025-02-05", None)]
 
 
+def test_many_runs_of_a_search_read_at_once(spark, scratch):
+    """A fetch that reads all runs of a search leaves the table and the state that one call for each run leaves."""
+    from keyfeed import table_versions
+    from keyfeed.plans import api_sync
+
+    def read_at_once(requests):
+        # Made-up answers: three pages of two records, one page a run; F-1 comes again in the last one.
+        pages = [(1, 2 * i, 2, 1, 200, json.dumps({"results": [{"recall_number": n, "report_date": d} for n, d in page]}), i + 1) for i, page in enumerate(
+            ([("F-1", "20250105"), ("F-2", "20250109")], [("F-3", "20250102"), ("F-4", "20250103")], [("F-1", "20250106")])
+        )]
+        made_up = spark.createDataFrame(pages, "endpoint_id long, skip long, page_limit long, attempt int, http_status int, body string, run long")
+        return made_up.selectExpr("*", "timestamp_ntz '2027-01-01 00:00:00' AS fetched_at")
+
+    job, endpoints = f"{scratch}/at_once", spark.createDataFrame([(1,)], "endpoint_id long")
+    table = api_sync.sync_service(spark, endpoints, read_at_once, job)
+    assert {(r["recall_number"], r["report_date"], r["_run"]) for r in table.collect()} == {
+        ("F-1", "20250106", 3), ("F-2", "20250109", 1), ("F-3", "20250102", 2), ("F-4", "20250103", 2)}
+    states = spark.read.schema(api_sync.STATE).json(f"{job}/state").orderBy("run").collect()
+    assert [(r["run"], r["skip"], str(r["cursor"]), str(r["newest"])) for r in states] == [
+        (1, 2, "None", "2025-01-09"), (2, 4, "None", "2025-01-09"), (3, None, "2025-01-09", "None")]
+    after = [table_versions.read_version(spark, table_versions.from_text(r["table_version"]), api_sync.KEYS, upto=r["step"]) for r in states]
+    assert [sorted(r["recall_number"] for r in t.collect()) for t in after] == [["F-1", "F-2"], ["F-1", "F-2", "F-3", "F-4"], ["F-1", "F-2", "F-3", "F-4"]]
+    last = api_sync.service_state(spark, job).collect()
+    assert [(r["run"], r["searches"]) for r in last] == [(3, 1)]
+
+
 def test_a_long_search_is_saved_as_it_goes(spark, scratch):
     from keyfeed.plans import api_sync
 
