@@ -9,7 +9,7 @@ from keyfeed import jobs
 
 def test_every_job_is_found():
     found = jobs.all_jobs()
-    assert len(found) == 79
+    assert len(found) == 82
     assert "sync_stream_checkpointed" in found and "count_by_status" in found
 
 
